@@ -1,0 +1,295 @@
+"""Fixed-iteration link ranking.
+
+With E the edge multiset, the sources start with rank 1.0 and each iteration gives every vertex v
+that receives at least one contribution the rank
+
+    reset + damping * SUM rank(u) / outdeg(u)   over edges (u, v) with u ranked
+
+Ranks are not normalised, a vertex that receives nothing leaves the result, and the rank of a
+vertex without out-edges is reported but not passed on. There is no convergence test.
+
+Execution plan. The graph is prepared once: edges carry their source's out-degree and are
+hash-partitioned by source and cached, so each iteration joins the ranks (which the previous
+aggregation already left partitioned by vertex) without moving the edges. The only per-iteration
+shuffle is the partially aggregated contribution sums.
+
+A source with more edges than `max_bucket_edges` would put all of them in one task. Such hot
+sources are split: their edges are spread over ceil(outdeg / max_bucket_edges) buckets and the
+graph is partitioned by (src, bucket); each iteration sends the source's rank message once per
+bucket. The replication is bounded by edges / max_bucket_edges, so no task holds more than about
+one bucket of a hub.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from iterlytics.operators.graph import out_degrees
+
+RESET = 0.15
+DAMPING = 0.85
+DEFAULT_MAX_BUCKET_EDGES = 1_000_000
+
+
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def init_ranks(edges: DataFrame, value: float = 1.0) -> DataFrame:
+    """(id, rank): every vertex with at least one out-edge starts at `value`."""
+    return edges.select(F.col("src").alias("id")).distinct().select(
+        "id", F.lit(float(value)).alias("rank")
+    )
+
+
+def with_out_degree(edges: DataFrame) -> DataFrame:
+    """The edges with their source's out-degree added as `out_degree`.
+
+    A plain equi-join on the source; adaptive execution splits a hot source's partition.
+    """
+    return edges.join(out_degrees(edges), "src")
+
+
+def rank_contributions(graph: DataFrame, ranks: DataFrame) -> DataFrame:
+    """One row per edge of a ranked source: the graph's other columns, id = dst and
+    contrib = rank(src) / out_degree(src). `graph` needs src, dst and out_degree."""
+    joined = graph.join(ranks.withColumnRenamed("id", "src"), "src")
+    others = [c for c in graph.columns if c not in ("src", "dst", "out_degree")]
+    return joined.select(
+        *others, F.col("dst").alias("id"), (F.col("rank") / F.col("out_degree")).alias("contrib")
+    )
+
+
+def update_ranks(contribs: DataFrame, reset: float = RESET, damping: float = DAMPING) -> DataFrame:
+    """(id, rank = reset + damping * sum of contrib) per receiving vertex.
+
+    The two constants stay separate because 1 - 0.85 is not 0.15 in floating point.
+    """
+    return contribs.groupBy("id").agg(
+        (F.lit(float(reset)) + F.lit(float(damping)) * F.sum("contrib")).alias("rank")
+    )
+
+
+@dataclass
+class PreparedGraph:
+    """A graph laid out for repeated rank iterations.
+
+    edges: src, dst, out_degree, bucket; partitioned by src (or by src and bucket when `salted`)
+        and sorted within partitions, cached.
+    sources: src, out_degree, buckets; partitioned by src, cached.
+    """
+
+    edges: DataFrame
+    sources: DataFrame
+    partitions: int
+    salted: bool
+
+    def unpersist(self) -> None:
+        self.edges.unpersist()
+        self.sources.unpersist()
+
+
+def prepare_graph(
+    edges: DataFrame,
+    partitions: int | None = None,
+    storage_level: StorageLevel | None = None,
+    max_bucket_edges: int = DEFAULT_MAX_BUCKET_EDGES,
+) -> PreparedGraph:
+    """Partitions edges by source, adds out-degrees, caches both tables and fills the caches.
+
+    `partitions` defaults to spark.sql.shuffle.partitions so that the rank aggregation of each
+    iteration lands in the same layout and the join needs no exchange. The caller releases the
+    caches with `unpersist()`.
+    """
+    n = partitions or _shuffle_partitions(edges)
+    level = storage_level or StorageLevel.MEMORY_AND_DISK
+    spread = [c for c in ("line_id",) if c in edges.columns] or ["src", "dst"]
+    plain = edges.select("src", "dst", *[c for c in spread if c not in ("src", "dst")])
+
+    degrees = out_degrees(plain).withColumn(
+        "buckets",
+        F.greatest(F.lit(1), F.ceil(F.col("out_degree") / F.lit(float(max_bucket_edges)))).cast("int"),
+    )
+    sources = degrees.repartition(n, "src").sortWithinPartitions("src").persist(level)
+    salted = sources.where(F.col("buckets") > 1).limit(1).count() > 0
+
+    bucket = F.when(
+        F.col("buckets") > 1, F.pmod(F.xxhash64(*spread), F.col("buckets")).cast("int")
+    ).otherwise(F.lit(0))
+    keyed = plain.join(degrees, "src").select(
+        "src", "dst", "out_degree", bucket.alias("bucket")
+    )
+    keys = ["src", "bucket"] if salted else ["src"]
+    graph_edges = keyed.repartition(n, *keys).sortWithinPartitions(*keys).persist(level)
+    graph_edges.count()
+    sources.count()
+    return PreparedGraph(graph_edges, sources, n, salted)
+
+
+def rank_step(
+    graph: PreparedGraph, ranks: DataFrame, reset: float = RESET, damping: float = DAMPING
+) -> DataFrame:
+    """One iteration: the ranks (id, rank) of the vertices that receive a contribution."""
+    if not graph.salted:
+        contribs = rank_contributions(graph.edges.drop("bucket"), ranks)
+        return update_ranks(contribs, reset, damping)
+    messages = (
+        ranks.join(graph.sources, ranks["id"] == graph.sources["src"])
+        .select(
+            "src",
+            (F.col("rank") / F.col("out_degree")).alias("message"),
+            F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("bucket"),
+        )
+    )
+    contribs = graph.edges.join(messages, ["src", "bucket"]).select(
+        F.col("dst").alias("id"), F.col("message").alias("contrib")
+    )
+    return update_ranks(contribs, reset, damping)
+
+
+def _checkpoint_dir(df: DataFrame) -> str | None:
+    return df.sparkSession.sparkContext.getCheckpointDir()
+
+
+def iterate_ranks(
+    graph: PreparedGraph,
+    iterations: int,
+    reset: float = RESET,
+    damping: float = DAMPING,
+    initial: float = 1.0,
+    checkpoint_interval: int = 10,
+) -> Iterator[DataFrame]:
+    """Yields the ranks after iterations 1, 2, ... `iterations`, each built on the previous one.
+
+    Every `checkpoint_interval` iterations the ranks are checkpointed to the session's reliable
+    checkpoint directory, which cuts the lineage so a lost executor is recovered from storage and
+    the plan stays small. Without a checkpoint directory the lineage is kept.
+    """
+    ranks = graph.sources.select(F.col("src").alias("id"), F.lit(float(initial)).alias("rank"))
+    for k in range(1, iterations + 1):
+        ranks = rank_step(graph, ranks, reset, damping)
+        if checkpoint_interval and k % checkpoint_interval == 0 and k < iterations:
+            if _checkpoint_dir(ranks):
+                ranks = ranks.checkpoint(eager=True)
+        yield ranks
+
+
+def pagerank(
+    graph: PreparedGraph,
+    iterations: int = 3,
+    reset: float = RESET,
+    damping: float = DAMPING,
+    initial: float = 1.0,
+    checkpoint_interval: int = 10,
+) -> DataFrame:
+    """(id, rank) after a fixed number of iterations over a prepared graph (lazy)."""
+    ranks = graph.sources.select(F.col("src").alias("id"), F.lit(float(initial)).alias("rank"))
+    for ranks in iterate_ranks(graph, iterations, reset, damping, initial, checkpoint_interval):
+        pass
+    return ranks
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes `df` once and returns a copy that no longer depends on cached inputs.
+
+    With a checkpoint directory the rows go to reliable storage; otherwise they are cached.
+    """
+    if _checkpoint_dir(df):
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
+def link_rank(
+    edges: DataFrame,
+    iterations: int = 3,
+    reset: float = RESET,
+    damping: float = DAMPING,
+    partitions: int | None = None,
+    storage_level: StorageLevel | None = None,
+    max_bucket_edges: int = DEFAULT_MAX_BUCKET_EDGES,
+) -> DataFrame:
+    """Ranks of an edge DataFrame (src, dst): prepares the graph, iterates, materialises the
+    result and releases the graph's caches."""
+    graph = prepare_graph(edges, partitions, storage_level, max_bucket_edges)
+    try:
+        return materialize(pagerank(graph, iterations, reset, damping))
+    finally:
+        graph.unpersist()
+
+
+def link_rank_trace(
+    edges: DataFrame,
+    iterations: int = 3,
+    reset: float = RESET,
+    damping: float = DAMPING,
+    partitions: int | None = None,
+    max_bucket_edges: int = DEFAULT_MAX_BUCKET_EDGES,
+) -> DataFrame:
+    """(iteration, id, rank) for every iteration 1..iterations.
+
+    The iterations form one plan; Spark reuses the shuffle of each iteration's aggregation for
+    the later ones, so every iteration is computed once.
+    """
+    graph = prepare_graph(edges, partitions, None, max_bucket_edges)
+    try:
+        parts = [
+            r.select(F.lit(k).alias("iteration"), "id", "rank")
+            for k, r in enumerate(iterate_ranks(graph, iterations, reset, damping), start=1)
+        ]
+        if not parts:
+            return edges.sparkSession.createDataFrame([], "iteration int, id bigint, rank double")
+        trace = parts[0]
+        for p in parts[1:]:
+            trace = trace.unionByName(p)
+        return materialize(trace)
+    finally:
+        graph.unpersist()
+
+
+def rank_mass(
+    edges: DataFrame,
+    iterations: int = 3,
+    reset: float = RESET,
+    damping: float = DAMPING,
+    max_bucket_edges: int = DEFAULT_MAX_BUCKET_EDGES,
+) -> DataFrame:
+    """(iteration, vertices, total_rank, lost_rank) for iterations 0..iterations.
+
+    lost_rank is the rank held by vertices without out-edges, which no later iteration passes on.
+    """
+    graph = prepare_graph(edges, None, None, max_bucket_edges)
+    try:
+        start = graph.sources.select(F.col("src").alias("id"), F.lit(1.0).alias("rank"))
+        stages = [start] + list(iterate_ranks(graph, iterations, reset, damping))
+        sources = graph.sources.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
+        rows = None
+        for k, r in enumerate(stages):
+            row = r.join(sources, "id", "left").agg(
+                F.lit(k).alias("iteration"),
+                F.count(F.lit(1)).alias("vertices"),
+                F.coalesce(F.sum("rank"), F.lit(0.0)).alias("total_rank"),
+                F.coalesce(F.sum(F.when(F.col("has_out").isNull(), F.col("rank"))), F.lit(0.0)).alias("lost_rank"),
+            )
+            rows = row if rows is None else rows.unionByName(row)
+        return materialize(rows)
+    finally:
+        graph.unpersist()
+
+
+def top_ranked(ranks: DataFrame, k: int = 100) -> DataFrame:
+    """(position, id, rank) for the k highest ranks, ties broken by the smaller id.
+
+    Spark takes the top k per partition before merging, so only k rows per task move.
+    """
+    from pyspark.sql import Window
+
+    top = ranks.orderBy(F.col("rank").desc(), F.col("id").asc()).limit(k)
+    order = Window.orderBy(F.col("rank").desc(), F.col("id").asc())
+    return top.select(F.row_number().over(order).cast("int").alias("position"), "id", "rank")
