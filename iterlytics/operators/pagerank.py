@@ -116,7 +116,8 @@ def prepare_graph(
         F.greatest(F.lit(1), F.ceil(F.col("out_degree") / F.lit(float(max_bucket_edges)))).cast("int"),
     )
     sources = degrees.repartition(n, "src").sortWithinPartitions("src").persist(level)
-    salted = sources.where(F.col("buckets") > 1).limit(1).count() > 0
+    # One job fills the sources cache and tells whether any source needs splitting.
+    salted = (sources.agg(F.max("buckets")).first()[0] or 1) > 1
 
     bucket = F.when(
         F.col("buckets") > 1, F.pmod(F.xxhash64(*spread), F.col("buckets")).cast("int")
@@ -127,7 +128,6 @@ def prepare_graph(
     keys = ["src", "bucket"] if salted else ["src"]
     graph_edges = keyed.repartition(n, *keys).sortWithinPartitions(*keys).persist(level)
     graph_edges.count()
-    sources.count()
     return PreparedGraph(graph_edges, sources, n, salted)
 
 
