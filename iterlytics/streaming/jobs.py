@@ -155,22 +155,16 @@ def read_late_lines(spark: SparkSession, report_path: str) -> DataFrame:
 
 
 def running_pi_estimate(
-    points: DataFrame,
-    running_path: str,
-    checkpoint_path: str,
-    repeat_window: str = "49 hours",
-    available_now: bool = True,
+    points: DataFrame, running_path: str, checkpoint_path: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Maintains n, hits and estimate over usable points, each point counted once.
+    """Maintains n, hits and estimate over usable points, each point_id counted once.
 
-    A repeated delivery of a point_id within `repeat_window` of event time is dropped; the seen
-    ids are kept in the state store only that long, so the state stays bounded.
+    The stream promises no order, so a repeat may come any time later: the ids seen so far are
+    kept in the query's state store (keyed by point_id, so spread over the state partitions),
+    and no point is ever dropped as late. Unusable points are filtered out first, so only usable
+    ids are kept.
     """
-    usable = (
-        points.withWatermark("drawn_at", repeat_window)
-        .dropDuplicatesWithinWatermark(["point_id"])
-        .where(in_closed_square(F.col("x"), F.col("y")))
-    )
+    usable = points.where(in_closed_square(F.col("x"), F.col("y"))).dropDuplicates(["point_id"])
     totals = usable.agg(
         F.count(F.lit(1)).alias("n"),
         F.coalesce(F.sum(in_unit_circle(F.col("x"), F.col("y"))), F.lit(0)).cast("bigint").alias("hits"),

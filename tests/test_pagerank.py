@@ -1,0 +1,165 @@
+"""The rank rule on exact small graphs, its invariants, the split-hub layout and the plans."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from iterlytics.operators import pagerank as pr
+
+CLOSED = [(1, 2), (1, 3), (2, 3), (3, 1)]
+QUIRKS = [(1, 2), (1, 2), (1, 3), (2, 2), (2, 4), (3, 1), (5, 1), (5, 6)]
+CHAIN = [(1, 2), (2, 3)]
+
+# Ranks worked out with exact fractions for the graphs above.
+EXPECTED = {
+    ("closed", 1): {1: 1.0, 2: 0.575, 3: 1.425},
+    ("closed", 2): {1: 1.36125, 2: 0.575, 3: 1.06375},
+    ("closed", 3): {1: 1.0541875, 2: 0.72853125, 3: 1.21728125},
+    ("quirks", 1): {1: 1.425, 2: 1.141666666667, 3: 0.433333333333, 4: 0.575, 6: 0.575},
+    ("quirks", 2): {1: 0.518333333333, 2: 1.442708333333, 3: 0.55375, 4: 0.635208333333},
+    ("quirks", 3): {1: 0.6206875, 2: 1.056873263889, 3: 0.296861111111, 4: 0.763151041667},
+    ("chain", 1): {2: 1.0, 3: 1.0},
+    ("chain", 2): {3: 1.0},
+    ("chain", 3): {},
+}
+GRAPHS = {"closed": CLOSED, "quirks": QUIRKS, "chain": CHAIN}
+
+
+def edges(spark, pairs, key="bigint"):
+    return spark.createDataFrame(pairs, f"src {key}, dst {key}")
+
+
+def as_dict(df):
+    return {r["id"]: r["rank"] for r in df.collect()}
+
+
+def assert_ranks(got, expected, tol=1e-11):
+    assert set(got) == set(expected)
+    for k, v in expected.items():
+        assert got[k] == pytest.approx(v, abs=tol), k
+
+
+@pytest.mark.parametrize("name,iterations", sorted(EXPECTED))
+def test_exact_ranks(spark, name, iterations):
+    got = as_dict(pr.link_rank(edges(spark, GRAPHS[name]), iterations))
+    assert_ranks(got, EXPECTED[(name, iterations)], tol=1e-11 if name != "quirks" else 1e-11)
+
+
+@pytest.mark.parametrize("iterations", [1, 2, 3])
+def test_string_ids_match_long_ids(spark, iterations):
+    pairs = [(f"v{a}", f"v{b}") for a, b in QUIRKS]
+    got = as_dict(pr.link_rank(edges(spark, pairs, "string"), iterations))
+    assert_ranks({int(k[1:]): v for k, v in got.items()}, EXPECTED[("quirks", iterations)])
+
+
+def test_split_hubs_give_the_same_ranks(spark):
+    hub = [(0, d) for d in range(1, 40)] + [(d, 0) for d in range(1, 40)] + QUIRKS
+    plain = as_dict(pr.link_rank(edges(spark, hub), 3))
+    graph = pr.prepare_graph(edges(spark, hub), max_bucket_edges=4)
+    try:
+        assert graph.salted
+        split = as_dict(pr.pagerank(graph, 3))
+    finally:
+        graph.unpersist()
+    assert_ranks(split, plain, tol=1e-12)
+
+
+def test_partition_count_does_not_matter(spark):
+    e = edges(spark, QUIRKS * 3 + CLOSED)
+    base = as_dict(pr.link_rank(e, 3))
+    for n in (1, 3, 13):
+        assert_ranks(as_dict(pr.link_rank(e.repartition(n), 3, partitions=n)), base, tol=1e-12)
+
+
+def test_doubling_every_edge_changes_nothing(spark):
+    base = as_dict(pr.link_rank(edges(spark, QUIRKS), 3))
+    assert_ranks(as_dict(pr.link_rank(edges(spark, QUIRKS * 2), 3)), base, tol=1e-12)
+
+
+def test_relabelling_permutes_ranks(spark):
+    relabel = {1: 50, 2: 40, 3: 30, 4: 20, 5: 10, 6: 60}
+    base = as_dict(pr.link_rank(edges(spark, QUIRKS), 2))
+    moved = as_dict(pr.link_rank(edges(spark, [(relabel[a], relabel[b]) for a, b in QUIRKS]), 2))
+    assert_ranks(moved, {relabel[k]: v for k, v in base.items()}, tol=1e-12)
+
+
+def test_steps_compose(spark):
+    e = edges(spark, QUIRKS)
+    contribs = pr.rank_contributions(pr.with_out_degree(e), pr.init_ranks(e))
+    assert_ranks(as_dict(pr.update_ranks(contribs)), EXPECTED[("quirks", 1)])
+
+
+def test_trace_and_mass(spark):
+    trace = pr.link_rank_trace(edges(spark, QUIRKS), 3).collect()
+    for k in (1, 2, 3):
+        assert_ranks({r.id: r.rank for r in trace if r.iteration == k}, EXPECTED[("quirks", k)])
+    mass = {r.iteration: r for r in pr.rank_mass(edges(spark, QUIRKS), 3).collect()}
+    assert mass[0].vertices == 4 and mass[0].total_rank == 4.0 and mass[0].lost_rank == 0.0
+    assert mass[1].vertices == 5
+    assert mass[1].lost_rank == pytest.approx(0.575 + 0.575)
+
+
+def test_many_iterations_cut_lineage(spark):
+    ring = [(i, (i + 1) % 7) for i in range(7)]
+    graph = pr.prepare_graph(edges(spark, ring))
+    try:
+        ranks = as_dict(pr.pagerank(graph, 30, checkpoint_interval=5))
+    finally:
+        graph.unpersist()
+    assert_ranks(ranks, {i: 1.0 for i in range(7)}, tol=1e-12)
+
+
+def test_top_ranked_breaks_ties_by_id(spark):
+    ranks = spark.createDataFrame([(3, 1.0), (1, 1.0), (2, 2.0), (4, 0.5)], "id bigint, rank double")
+    rows = [tuple(r) for r in pr.top_ranked(ranks, 3).collect()]
+    assert rows == [(1, 2, 2.0), (2, 1, 1.0), (3, 3, 1.0)]
+
+
+def _exchanges(node) -> list[str]:
+    """Shuffle exchanges of a physical plan, not descending into cached relations."""
+    name = node.nodeName()
+    if name.startswith("InMemoryTableScan") or name.startswith("TableCacheQueryStage"):
+        return []
+    if name == "AdaptiveSparkPlan":
+        return _exchanges(node.executedPlan())
+    found = [node.toString()] if name == "Exchange" else []
+    if "QueryStage" in name:
+        found += _exchanges(node.plan())
+    children = node.children()
+    for i in range(children.size()):
+        found += _exchanges(children.apply(i))
+    return found
+
+
+def test_iterations_do_not_move_the_graph(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        e = edges(spark, [(i % 50, (i * 7) % 50) for i in range(500)])
+        graph = pr.prepare_graph(e)
+        try:
+            ranks = pr.pagerank(graph, 3)
+            ranks.collect()
+            plan = ranks._jdf.queryExecution().executedPlan()
+            shuffles = _exchanges(plan)
+            text = plan.toString()
+        finally:
+            graph.unpersist()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # One exchange per iteration, for the contribution sums by destination; the cached graph and
+    # the ranks it joins are never re-partitioned.
+    assert len(shuffles) == 3, shuffles
+    assert all("hashpartitioning(id" in s for s in shuffles), shuffles
+    assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_prepared_graph_columns(spark):
+    graph = pr.prepare_graph(edges(spark, QUIRKS), partitions=3)
+    try:
+        rows = sorted(tuple(r) for r in graph.edges.select("src", "dst", "out_degree").collect())
+        assert graph.edges.rdd.getNumPartitions() == 3
+        assert graph.edges.is_cached
+    finally:
+        graph.unpersist()
+    assert rows == sorted((a, b, dict([(1, 3), (2, 2), (3, 1), (5, 2)])[a]) for a, b in QUIRKS)
