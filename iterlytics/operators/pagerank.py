@@ -79,9 +79,10 @@ def update_ranks(contribs: DataFrame, reset: float = RESET, damping: float = DAM
 class PreparedGraph:
     """A graph laid out for repeated rank iterations.
 
-    edges: src, dst, out_degree, bucket; partitioned by src (or by src and bucket when `salted`)
-        and sorted within partitions, cached.
-    sources: src, out_degree, buckets; partitioned by src, cached.
+    edges: src, dst, bucket; hash-partitioned by src (by src and bucket when `salted`), sorted
+        within partitions and cached. bucket is 0 except for the edges of split hot sources.
+    sources: src, out_degree, buckets; hash-partitioned by src with the same partition count,
+        sorted and cached. One row per vertex with out-edges.
     """
 
     edges: DataFrame
@@ -89,6 +90,12 @@ class PreparedGraph:
     partitions: int
     salted: bool
 
+    def with_out_degree(self) -> DataFrame:
+        """(src, dst, out_degree) per edge; both sides share their partitioning, so no shuffle."""
+        return self.edges.join(self.sources.select("src", "out_degree"), "src").select(
+            "src", "dst", "out_degree"
+        )
+
     def unpersist(self) -> None:
         self.edges.unpersist()
         self.sources.unpersist()
@@ -100,53 +107,71 @@ def prepare_graph(
     storage_level: StorageLevel | None = None,
     max_bucket_edges: int = DEFAULT_MAX_BUCKET_EDGES,
 ) -> PreparedGraph:
-    """Partitions edges by source, adds out-degrees, caches both tables and fills the caches.
+    """Partitions edges by source, counts out-degrees, caches both tables and fills the caches.
 
-    `partitions` defaults to spark.sql.shuffle.partitions so that the rank aggregation of each
-    iteration lands in the same layout and the join needs no exchange. The caller releases the
+    The input is parsed once: its (src, dst) pairs are cached while the out-degrees are
+    counted with map-side partial aggregation, then partitioned by source. Sources with more
+    than `max_bucket_edges` edges are split into buckets (see the module notes).
+
+    `partitions` defaults to spark.sql.shuffle.partitions, the partition count of each
+    iteration's aggregation, so the iterations join without exchanges. The caller releases the
     caches with `unpersist()`.
     """
     n = partitions or _shuffle_partitions(edges)
     level = storage_level or StorageLevel.MEMORY_AND_DISK
     spread = [c for c in ("line_id",) if c in edges.columns] or ["src", "dst"]
-    plain = edges.select("src", "dst", *[c for c in spread if c not in ("src", "dst")])
-
-    degrees = out_degrees(plain).withColumn(
-        "buckets",
-        F.greatest(F.lit(1), F.ceil(F.col("out_degree") / F.lit(float(max_bucket_edges)))).cast("int"),
-    )
-    sources = degrees.repartition(n, "src").sortWithinPartitions("src").persist(level)
-    # One job fills the sources cache and tells whether any source needs splitting.
-    salted = (sources.agg(F.max("buckets")).first()[0] or 1) > 1
-
-    bucket = F.when(
-        F.col("buckets") > 1, F.pmod(F.xxhash64(*spread), F.col("buckets")).cast("int")
-    ).otherwise(F.lit(0))
-    keyed = plain.join(degrees, "src").select(
-        "src", "dst", "out_degree", bucket.alias("bucket")
-    )
-    keys = ["src", "bucket"] if salted else ["src"]
-    graph_edges = keyed.repartition(n, *keys).sortWithinPartitions(*keys).persist(level)
-    graph_edges.count()
+    extra = [c for c in spread if c not in ("src", "dst")]
+    parsed = edges.select("src", "dst", *extra).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        buckets = F.greatest(
+            F.lit(1), F.ceil(F.col("out_degree") / F.lit(float(max_bucket_edges)))
+        ).cast("int")
+        sources = (
+            out_degrees(parsed)
+            .withColumn("buckets", buckets)
+            .repartition(n, "src")
+            .sortWithinPartitions("src")
+            .persist(level)
+        )
+        # One job fills the sources cache and tells whether any source needs splitting.
+        salted = (sources.agg(F.max("buckets")).first()[0] or 1) > 1
+        if salted:
+            hot = sources.where(F.col("buckets") > 1).select("src", "buckets")
+            bucket = F.coalesce(
+                F.pmod(F.xxhash64(*spread), F.col("buckets")).cast("int"), F.lit(0)
+            )
+            keyed = parsed.join(hot, "src", "left").select("src", "dst", bucket.alias("bucket"))
+            keys = ["src", "bucket"]
+        else:
+            keyed = parsed.select("src", "dst", F.lit(0).alias("bucket"))
+            keys = ["src"]
+        graph_edges = keyed.repartition(n, *keys).sortWithinPartitions(*keys).persist(level)
+        graph_edges.count()
+    finally:
+        parsed.unpersist()
     return PreparedGraph(graph_edges, sources, n, salted)
 
 
 def rank_step(
     graph: PreparedGraph, ranks: DataFrame, reset: float = RESET, damping: float = DAMPING
 ) -> DataFrame:
-    """One iteration: the ranks (id, rank) of the vertices that receive a contribution."""
-    if not graph.salted:
-        contribs = rank_contributions(graph.edges.drop("bucket"), ranks)
-        return update_ranks(contribs, reset, damping)
-    messages = (
-        ranks.join(graph.sources, ranks["id"] == graph.sources["src"])
-        .select(
-            "src",
-            (F.col("rank") / F.col("out_degree")).alias("message"),
-            F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("bucket"),
-        )
+    """One iteration: the ranks (id, rank) of the vertices that receive a contribution.
+
+    Each ranked source's message rank / out_degree is computed once per source by joining the
+    ranks with the sources table (both partitioned by vertex), then sent along its edges.
+    """
+    messages = ranks.join(graph.sources, ranks["id"] == graph.sources["src"]).select(
+        "src", (F.col("rank") / F.col("out_degree")).alias("message"), "buckets"
     )
-    contribs = graph.edges.join(messages, ["src", "bucket"]).select(
+    if graph.salted:
+        messages = messages.select(
+            "src", "message", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("bucket")
+        )
+        keys = ["src", "bucket"]
+    else:
+        messages = messages.select("src", "message")
+        keys = ["src"]
+    contribs = graph.edges.join(messages, keys).select(
         F.col("dst").alias("id"), F.col("message").alias("contrib")
     )
     return update_ranks(contribs, reset, damping)

@@ -10,21 +10,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from iterlytics.functions.edges import long_edge_columns, string_edge_columns
+from iterlytics.functions.edges import line_tokens, long_id, token
 
 
 def classify_edge_lines(lines: DataFrame, id_type: str = "long", value: str = "value") -> DataFrame:
-    """Every line with src, dst and a boolean `valid` added; src and dst are null when invalid."""
+    """Every line with src, dst and a boolean `valid` added; src and dst are null when invalid.
+
+    The line is split once in its own projection and the ids are read from the tokens in the
+    next one. Catalyst does not merge projections that would repeat a costly expression, so the
+    regular-expression split runs once per line.
+    """
+    if id_type not in ("long", "string"):
+        raise ValueError(f"id_type must be 'long' or 'string', not {id_type!r}")
+    keep = list(lines.columns)
+    tokens = lines.select(*keep, line_tokens(value).alias("_tokens"))
+    pair = tokens.select(
+        *keep,
+        token(F.col("_tokens"), 0).alias("_first"),
+        token(F.col("_tokens"), 1).alias("_second"),
+    )
+    first, second = F.col("_first"), F.col("_second")
     if id_type == "long":
-        src, dst, valid = long_edge_columns(value)
-    elif id_type == "string":
-        src, dst, valid = string_edge_columns(value)
+        ids = pair.select(*keep, long_id(first).alias("_src"), long_id(second).alias("_dst"))
+        valid = F.col("_src").isNotNull() & F.col("_dst").isNotNull()
     else:
-        raise ValueError(f"id_type must be 'long' or 'string', not {id_type!r}")
-    return lines.select(
-        "*",
-        F.when(valid, src).alias("src"),
-        F.when(valid, dst).alias("dst"),
+        ids = pair.select(*keep, first.alias("_src"), second.alias("_dst"))
+        valid = F.col("_dst").isNotNull() & (F.length(F.col("_dst")) > 0)
+    valid = F.coalesce(valid, F.lit(False))
+    return ids.select(
+        *keep,
+        F.when(valid, F.col("_src")).alias("src"),
+        F.when(valid, F.col("_dst")).alias("dst"),
         valid.alias("valid"),
     )
 
@@ -33,9 +49,13 @@ def parse_edges(lines: DataFrame, id_type: str = "long", value: str = "value") -
     """The valid lines as edges: the line's other columns, then src and dst.
 
     Repeated edges and self-loops stay as separate rows; invalid lines are left out (see
-    `edge_line_rejects` for them).
+    `edge_line_rejects` for them). The valid lines are emitted by a generator rather than a
+    filter, because a filter would be pushed below the tokenising projections and repeat them.
     """
-    return classify_edge_lines(lines, id_type, value).where("valid").drop(value, "valid")
+    classified = classify_edge_lines(lines, id_type, value)
+    others = [c for c in lines.columns if c != value]
+    edge = F.when(F.col("valid"), F.array(F.struct(F.col("src"), F.col("dst"))))
+    return classified.select(*others, F.inline(edge))
 
 
 def edge_line_rejects(lines: DataFrame, id_type: str = "long", value: str = "value") -> DataFrame:

@@ -162,8 +162,7 @@ def prepared_graph(spark: SparkSession, folder: str) -> DataFrame:
 
     The returned table stays cached for reuse; the caller releases it with `unpersist()`.
     """
-    prepared = pr.prepare_graph(long_edges(spark, folder))
-    return prepared.edges.select("src", "dst", "out_degree")
+    return pr.prepare_graph(long_edges(spark, folder)).with_out_degree()
 
 
 PREPARED_GRAPH_SQL = f"""

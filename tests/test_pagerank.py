@@ -147,8 +147,8 @@ def test_iterations_do_not_move_the_graph(spark):
             graph.unpersist()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    # One exchange per iteration, for the contribution sums by destination; the cached graph and
-    # the ranks it joins are never re-partitioned.
+    # One exchange per iteration, for the contribution sums by destination; the cached graph,
+    # the sources table and the ranks they join are never re-partitioned.
     assert len(shuffles) == 3, shuffles
     assert all("hashpartitioning(id" in s for s in shuffles), shuffles
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
@@ -157,7 +157,7 @@ def test_iterations_do_not_move_the_graph(spark):
 def test_prepared_graph_columns(spark):
     graph = pr.prepare_graph(edges(spark, QUIRKS), partitions=3)
     try:
-        rows = sorted(tuple(r) for r in graph.edges.select("src", "dst", "out_degree").collect())
+        rows = sorted(tuple(r) for r in graph.with_out_degree().collect())
         assert graph.edges.rdd.getNumPartitions() == 3
         assert graph.edges.is_cached
     finally:
