@@ -7,15 +7,19 @@ Labels are -1 and +1. A pass computes the summed gradient
 and sets w to w - step * g. There is no intercept, regularisation, scaling or stopping rule, and
 the gradient is a sum, not a mean.
 
-The weight vector (one entry per feature) rides in each pass's plan as an array literal; the
-points stay cached on the executors. Per pass, every task emits one partial sum per feature and
-only those D numbers per task are shuffled, then D numbers come back to the driver.
+The weight vector (one entry per feature) is small: it rides in each pass's plan, as an array
+literal for the per-point expressions and inside the per-partition reduction of the summed
+gradient. The points stay cached on the executors. Per pass, every task emits one partial sum
+per feature, only those D numbers per task are shuffled, and D numbers come back to the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,19 +73,49 @@ def point_gradients(points: DataFrame, weights: Sequence[float]) -> DataFrame:
     )
 
 
+def partition_gradient_sums(weights: Sequence[float]):
+    """A mapInArrow function that reduces each partition of (features, label) to one row: the
+    sum of its points' gradients at `weights`.
+
+    Within a task the Arrow batch is viewed as a dense points-by-features matrix, so the
+    margins and the weighted feature sums are two NumPy matrix-vector products; Spark's array
+    lambdas would evaluate the same arithmetic element by element.
+    """
+    w = np.asarray([float(v) for v in weights], dtype=np.float64)
+    dims = len(w)
+
+    def reduce_partition(batches):
+        total = np.zeros(dims)
+        for batch in batches:
+            features = batch.column(0)
+            if len(features) == 0:
+                continue
+            lengths = pc.list_value_length(features).to_numpy(zero_copy_only=False)
+            if features.null_count or (lengths != dims).any():
+                raise ValueError(f"every point needs exactly {dims} features")
+            x = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), dims)
+            y = batch.column(1).to_numpy(zero_copy_only=False)
+            with np.errstate(over="ignore"):
+                factor = (1.0 / (1.0 + np.exp(-y * (x @ w))) - 1.0) * y
+            total += x.T @ factor
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([total], type=pa.list_(pa.float64()))], names=["gradient"]
+        )
+
+    return reduce_partition
+
+
 def total_gradient(points: DataFrame, weights: Sequence[float]) -> DataFrame:
     """(dim, gradient): the per-point gradients summed feature by feature; every dim has a row.
 
-    Each point's factor is computed once in its own projection, then its features are exploded
-    with their positions and summed with map-side partial aggregation.
+    Each task contributes one partial sum per feature, and the partial sums are added with a
+    partially aggregated group-by on dim, so only features x tasks numbers are shuffled.
     """
     dims = len(weights)
-    factors = points.select(
-        "features", logistic_factor(F.col("label"), dot(F.col("features"), weights)).alias("factor")
-    )
-    terms = factors.select(F.posexplode("features").alias("dim", "x"), "factor").select(
-        "dim", (F.col("x") * F.col("factor")).alias("g")
+    partial = points.select("features", "label").mapInArrow(
+        partition_gradient_sums(weights), "gradient array<double>"
     )
+    terms = partial.select(F.posexplode("gradient").alias("dim", "g"))
     zeros = points.sparkSession.range(0, dims).select(
         F.col("id").cast("int").alias("dim"), F.lit(0.0).alias("g")
     )

@@ -169,3 +169,15 @@ PREPARED_GRAPH_SQL = f"""
 WITH e AS ({LONG_EDGES_SQL})
 SELECT e.src, e.dst, d.out_degree FROM e JOIN (SELECT src, count(*) AS out_degree FROM e GROUP BY src) d
 ON e.src = d.src"""
+
+
+def link_rank_long_run(spark: SparkSession, folder: str, iterations: int = 30) -> DataFrame:
+    """(id, rank) after thirty iterations over the numeric link graph.
+
+    A long fixed run shows the lineage being cut: every ten iterations the ranks are
+    checkpointed to the session's reliable checkpoint directory.
+    """
+    return pr.link_rank(long_edges(spark, folder), iterations)
+
+
+LINK_RANK_LONG_RUN_SQL = rank_ctes_sql(LONG_EDGES_SQL, 30) + "SELECT id, rank FROM r30"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from iterlytics.functions.geometry import in_unit_circle
 from iterlytics.functions.random import keyed_symmetric_uniform
 from iterlytics.operators import sampling
+from iterlytics.plans.tables import job_folder
 from iterlytics.sources.generators import uniform_points as generate_uniform
 from iterlytics.sources.lines import read_table
 
@@ -45,8 +46,12 @@ WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y)
 
 
 def pi_estimate_table_job(spark: SparkSession, folder: str) -> DataFrame:
-    """(n, hits, estimate) over usable points counted once each."""
-    return run_pi_table_job(plane_points(spark, folder))[0]
+    """(n, hits, estimate) over usable points counted once each; the number of delivered rows
+    skipped as unusable is written as a one-row report beside it."""
+    out = job_folder(spark, "pi-table-job")
+    estimate, skipped = run_pi_table_job(plane_points(spark, folder))
+    skipped.write.parquet(f"{out}/skipped")
+    return estimate
 
 
 def run_pi_table_job(points: DataFrame) -> tuple[DataFrame, DataFrame]:

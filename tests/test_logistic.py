@@ -105,3 +105,13 @@ def test_margins(spark):
     m = {r.point_id: r.margin for r in lr.point_margins(points(spark), [0.5, -1.0]).collect()}
     assert m == {0: pytest.approx(-1.5), 1: pytest.approx(-1.0), 2: pytest.approx(1.25)}
     assert math.isfinite(m[0])
+
+
+def test_total_gradient_of_no_points_is_zero(spark):
+    rows = lr.total_gradient(points(spark, []), [0.5, 0.25, 0.0]).collect()
+    assert sorted((r.dim, r.gradient) for r in rows) == [(0, 0.0), (1, 0.0), (2, 0.0)]
+
+
+def test_wrong_length_is_refused_in_the_fit(spark):
+    with pytest.raises(Exception, match="exactly 2 features"):
+        lr.total_gradient(points(spark, [(0, [1.0], 1.0)]), [0.0, 0.0]).collect()

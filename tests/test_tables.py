@@ -36,6 +36,7 @@ PAIRS = [
     (link_rank.link_rank_rank_mass, link_rank.LINK_RANK_RANK_MASS_SQL),
     (link_rank.link_rank_top_vertices, link_rank.LINK_RANK_TOP_VERTICES_SQL),
     (link_rank.prepared_graph, link_rank.PREPARED_GRAPH_SQL),
+    (link_rank.link_rank_long_run, link_rank.LINK_RANK_LONG_RUN_SQL),
     (jobs.link_rank_edge_file_job, jobs.LINK_RANK_EDGE_FILE_JOB_SQL),
     (jobs.link_rank_url_file_job, jobs.LINK_RANK_URL_FILE_JOB_SQL),
     (jobs.ring_edge_lines, jobs.RING_EDGE_LINES_SQL),
@@ -138,3 +139,13 @@ def test_rank_text_lines_read_back(spark, tiny, duck_tiny):
         back[int(i)] = float(r)
     assert set(back) == set(expected)
     assert all(back[k] == pytest.approx(expected[k], rel=1e-12) for k in expected)
+
+
+def test_url_rank_text_lines_read_back(spark, tiny, duck_tiny):
+    expected = dict(duck_tiny.execute(jobs.LINK_RANK_URL_FILE_JOB_SQL).fetchall())
+    back = {}
+    for r in jobs.url_rank_text_lines(spark, tiny).collect():
+        i, v = r.value[1:-1].rsplit(",", 1)
+        back[i] = float(v)
+    assert set(back) == set(expected)
+    assert all(back[k] == pytest.approx(expected[k], rel=1e-12) for k in expected)
