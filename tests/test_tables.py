@@ -3,6 +3,7 @@ fixture values known for the shared order tables."""
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from iterlytics.plans import incremental, jobs, link_graph, link_rank, points, regression, url_graph
@@ -149,3 +150,38 @@ def test_url_rank_text_lines_read_back(spark, tiny, duck_tiny):
         back[i] = float(v)
     assert set(back) == set(expected)
     assert all(back[k] == pytest.approx(expected[k], rel=1e-12) for k in expected)
+
+
+def _numpy_passes(x, y, w, passes=5):
+    """Full-batch passes with the summed logistic gradient and step 1, in plain NumPy."""
+    for _ in range(passes):
+        factor = (1.0 / (1.0 + np.exp(-y * (x @ w))) - 1.0) * y
+        w = w - x.T @ factor
+    return w
+
+
+def test_seeded_start_matches_numpy(spark, tiny):
+    from iterlytics.sources.generators import uniform_weights
+
+    dims = len(regression.stored_weights(spark, tiny))
+    pts = regression.labelled_point_validation(spark, tiny).orderBy("point_id").toPandas()
+    x = np.array(pts.features.tolist(), dtype=float).reshape(len(pts), dims)
+    y = pts.label.to_numpy(dtype=float)
+    start = np.array(uniform_weights(spark, dims, 42))
+    expected = _numpy_passes(x, y, start)
+    got = regression.logistic_regression_seeded_start(spark, tiny).orderBy("dim").toPandas()
+    assert got.dim.tolist() == list(range(dims))
+    assert np.allclose(got.weight.to_numpy(), expected, rtol=1e-9, atol=1e-9)
+
+
+def test_generated_job_matches_numpy(spark, tiny):
+    from iterlytics.sources.generators import gaussian_points, uniform_weights
+
+    n = regression.labelled_points(spark, tiny).count()
+    pts = gaussian_points(spark, n, 1000, 0.7, 42).orderBy("id").toPandas()
+    x = np.array(pts.features.tolist(), dtype=float)
+    y = pts.label.to_numpy(dtype=float)
+    expected = _numpy_passes(x, y, np.array(uniform_weights(spark, 1000, 42)))
+    got = regression.logistic_regression_generated_job(spark, tiny).orderBy("dim").toPandas()
+    assert len(got) == 1000
+    assert np.allclose(got.weight.to_numpy(), expected, rtol=1e-9, atol=1e-9)
