@@ -103,16 +103,27 @@ def load_edge_batch(
     nothing twice. The batch's own rows go to the folder `batch=<name>`, replaced as a whole:
     loading the same batch again, or finishing a load that stopped midway, rewrites exactly the
     rows it would have written. Batches are loaded one at a time.
+
+    Only stored rows whose line_id falls within the batch's line_id range can match, so the
+    stored tables are read with that range as a filter; Parquet skips the row groups outside
+    it, and only the line_id column is read. Line ids grow with arrival, so a load reads little
+    more than its overlap with the previous batch.
     """
     spark = lines.sparkSession
+    lo, hi = lines.agg(F.min("line_id"), F.max("line_id")).first()
+    in_range = F.lit(False) if lo is None else F.col("line_id").between(F.lit(lo), F.lit(hi))
     classified = classify_edge_lines(lines, "long").dropDuplicates(["line_id"])
-    stored = _read_or_empty(spark, table_path, EDGE_TABLE_SCHEMA).where(F.col("batch") != batch)
+    stored = _read_or_empty(spark, table_path, EDGE_TABLE_SCHEMA).where(
+        (F.col("batch") != batch) & in_range
+    )
     fresh = classified.where("valid").join(stored.select("line_id"), "line_id", "left_anti")
     fresh.select("line_id", "file", "line_no", "src", "dst", "event_time").write.mode(
         "overwrite"
     ).parquet(f"{table_path}/batch={batch}")
 
-    held = _read_or_empty(spark, quarantine_path, QUARANTINE_SCHEMA).where(F.col("batch") != batch)
+    held = _read_or_empty(spark, quarantine_path, QUARANTINE_SCHEMA).where(
+        (F.col("batch") != batch) & in_range
+    )
     bad = classified.where(~F.col("valid")).join(held.select("line_id"), "line_id", "left_anti")
     bad.select("line_id", "file", "line_no", "value").write.mode("overwrite").parquet(
         f"{quarantine_path}/batch={batch}"
