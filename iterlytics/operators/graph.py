@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from iterlytics.operators.rows import merge_one_row
 
 
 def out_degrees(edges: DataFrame) -> DataFrame:
@@ -67,25 +66,52 @@ def vertex_roles(edges: DataFrame) -> DataFrame:
 
 
 def graph_summary(edges: DataFrame) -> DataFrame:
-    """One row: edges, vertices, sources, duplicate_edges, self_loops, no_out, no_in."""
-    edge_stats = edges.agg(
-        F.count(F.lit(1)).alias("edges"),
-        F.count(F.when(F.col("src") == F.col("dst"), 1)).alias("self_loops"),
+    """One row: edges, vertices, sources, duplicate_edges, self_loops, no_out, no_in.
+
+    One chain of aggregates over a single read of the edges: edges are counted per directed
+    pair (partially aggregated, so a pair repeated on many lines moves as one row per task),
+    each pair is credited to its two endpoints, the credits are summed per vertex, and one
+    global aggregate folds the vertex rows into the summary.
+    """
+    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("copies"))
+    zero = F.lit(0).cast("bigint")
+    one = F.lit(1).cast("bigint")
+    loops = F.when(F.col("src") == F.col("dst"), F.col("copies")).otherwise(zero)
+    ends = pairs.select(
+        F.explode(
+            F.array(
+                F.struct(
+                    F.col("src").alias("id"), F.col("copies").alias("out_edges"),
+                    one.alias("out_pairs"), loops.alias("loops"), zero.alias("in_pairs"),
+                ),
+                F.struct(
+                    F.col("dst").alias("id"), zero.alias("out_edges"),
+                    zero.alias("out_pairs"), zero.alias("loops"), one.alias("in_pairs"),
+                ),
+            )
+        ).alias("e")
+    ).select("e.*")
+    vertices = ends.groupBy("id").agg(
+        F.sum("out_edges").alias("out_edges"),
+        F.sum("out_pairs").alias("out_pairs"),
+        F.sum("loops").alias("loops"),
+        F.sum("in_pairs").alias("in_pairs"),
     )
-    roles = vertex_roles(edges).agg(
+    row = vertices.agg(
+        F.sum("out_edges").alias("edges"),
+        F.sum("out_pairs").alias("pairs"),
+        F.sum("loops").alias("self_loops"),
         F.count(F.lit(1)).alias("vertices"),
-        F.sum("is_source").cast("bigint").alias("sources"),
-        F.count(F.when(F.col("is_source") == 0, 1)).alias("no_out"),
-        F.count(F.when(F.col("is_destination") == 0, 1)).alias("no_in"),
+        F.count(F.when(F.col("out_pairs") > 0, 1)).alias("sources"),
+        F.count(F.when(F.col("out_pairs") == 0, 1)).alias("no_out"),
+        F.count(F.when(F.col("in_pairs") == 0, 1)).alias("no_in"),
     )
-    pairs = edges.select("src", "dst").distinct().agg(F.count(F.lit(1)).alias("pairs"))
-    row = merge_one_row(edge_stats, roles, pairs)
     return row.select(
-        F.coalesce("edges", F.lit(0)).cast("bigint").alias("edges"),
-        F.coalesce("vertices", F.lit(0)).cast("bigint").alias("vertices"),
-        F.coalesce("sources", F.lit(0)).cast("bigint").alias("sources"),
-        (F.coalesce("edges", F.lit(0)) - F.coalesce("pairs", F.lit(0))).cast("bigint").alias("duplicate_edges"),
-        F.coalesce("self_loops", F.lit(0)).cast("bigint").alias("self_loops"),
-        F.coalesce("no_out", F.lit(0)).cast("bigint").alias("no_out"),
-        F.coalesce("no_in", F.lit(0)).cast("bigint").alias("no_in"),
+        F.coalesce("edges", zero).cast("bigint").alias("edges"),
+        F.col("vertices").cast("bigint").alias("vertices"),
+        F.col("sources").cast("bigint").alias("sources"),
+        (F.coalesce("edges", zero) - F.coalesce("pairs", zero)).cast("bigint").alias("duplicate_edges"),
+        F.coalesce("self_loops", zero).cast("bigint").alias("self_loops"),
+        F.col("no_out").cast("bigint").alias("no_out"),
+        F.col("no_in").cast("bigint").alias("no_in"),
     )
