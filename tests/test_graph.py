@@ -51,3 +51,13 @@ def test_string_adjacency_binary_order(spark):
     adj = {r.src: r.dsts for r in graph.adjacency(edges(spark, pairs, "string")).collect()}
     assert adj["a"] == sorted(["b", "B", "é", "é"], key=lambda s: s.encode("utf-8"))
     assert adj[""] == ["a"]
+
+
+def test_summary_reads_the_edges_once(spark, tiny):
+    from iterlytics.plans import link_graph
+
+    summary = link_graph.graph_summary(spark, tiny)
+    summary.collect()
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    assert final.count("Scan parquet") == 1, final
