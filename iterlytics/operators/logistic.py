@@ -181,12 +181,25 @@ def fit_trace(
 
 def logistic_regression(
     points: DataFrame,
-    initial_weights: Sequence[float],
+    initial_weights: Sequence[float] | None = None,
     passes: int = 5,
     step: float = 1.0,
     storage_level: StorageLevel | None = None,
+    seed: int = 42,
+    dims: int | None = None,
 ) -> list[float]:
-    """Final weights after `passes` full-batch passes."""
+    """Final weights after `passes` full-batch passes.
+
+    Without `initial_weights` the start is `dims` seeded uniform weights in (-1, 1); `dims`
+    defaults to the feature length of one point.
+    """
+    if initial_weights is None:
+        from iterlytics.sources.generators import uniform_weights
+
+        if dims is None:
+            first = points.select(F.size("features").alias("d")).first()
+            dims = int(first["d"]) if first is not None else 0
+        initial_weights = uniform_weights(points.sparkSession, dims, seed)
     trace = fit_trace(points, initial_weights, passes, step, storage_level)
     return trace[-1] if trace else [float(w) for w in initial_weights]
 

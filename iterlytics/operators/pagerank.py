@@ -205,14 +205,20 @@ def iterate_ranks(
 
 
 def pagerank(
-    graph: PreparedGraph,
+    graph: PreparedGraph | DataFrame,
     iterations: int = 3,
     reset: float = RESET,
     damping: float = DAMPING,
     initial: float = 1.0,
     checkpoint_interval: int = 10,
 ) -> DataFrame:
-    """(id, rank) after a fixed number of iterations over a prepared graph (lazy)."""
+    """(id, rank) after a fixed number of iterations.
+
+    Over a prepared graph the result is lazy and reuses the graph's caches. An edge DataFrame
+    (src, dst) is prepared first and the ranks are materialised, as in `link_rank`.
+    """
+    if isinstance(graph, DataFrame):
+        return link_rank(graph, iterations, reset, damping)
     ranks = graph.sources.select(F.col("src").alias("id"), F.lit(float(initial)).alias("rank"))
     for ranks in iterate_ranks(graph, iterations, reset, damping, initial, checkpoint_interval):
         pass

@@ -115,3 +115,14 @@ def test_total_gradient_of_no_points_is_zero(spark):
 def test_wrong_length_is_refused_in_the_fit(spark):
     with pytest.raises(Exception, match="exactly 2 features"):
         lr.total_gradient(points(spark, [(0, [1.0], 1.0)]), [0.0, 0.0]).collect()
+
+
+def test_default_start_is_seeded_uniform(spark):
+    from iterlytics.sources.generators import uniform_weights
+
+    pts = spark.createDataFrame(
+        [([1.0, 2.0, -1.0], 1.0), ([0.5, -1.5, 2.0], -1.0), ([-2.0, 0.0, 1.0], 1.0)],
+        "features array<double>, label double",
+    )
+    expected = lr.logistic_regression(pts, uniform_weights(spark, 3, 7), 5)
+    assert lr.logistic_regression(pts, seed=7) == pytest.approx(expected, rel=1e-12)

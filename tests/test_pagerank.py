@@ -163,3 +163,9 @@ def test_prepared_graph_columns(spark):
     finally:
         graph.unpersist()
     assert rows == sorted((a, b, dict([(1, 3), (2, 2), (3, 1), (5, 2)])[a]) for a, b in QUIRKS)
+
+
+def test_pagerank_takes_plain_edges(spark):
+    e = edges(spark, [(1, 2), (2, 3), (3, 1), (1, 3)])
+    got = {r.id: r.rank for r in pr.pagerank(e, 3).collect()}
+    assert got == pytest.approx({1: 1.0541875, 2: 0.72853125, 3: 1.21728125}, abs=1e-12)
