@@ -11,6 +11,7 @@ from iterlytics.operators.parse import (
     parse_edges_strict,
 )
 
+# Made-up link lines for the test, most of them malformed on purpose.
 LINES = [
     (1, "1 2"),
     (2, "1\t2\t"),

@@ -19,6 +19,7 @@ def test_boundary_points(spark):
 
 def test_odd_coordinates_are_misses(spark):
     nan = float("nan")
+    # Made-up points with missing, NaN and boundary coordinates.
     rows = [(1, None, 0.0), (2, 0.0, nan), (3, -0.0, 0.0), (4, 0.6, 0.8), (5, 1.5, 0.0)]
     df = sampling.flag_in_circle(spark.createDataFrame(rows, SCHEMA))
     assert {r.point_id: r.hit for r in df.collect()} == {1: 0, 2: 0, 3: 1, 4: 0, 5: 0}

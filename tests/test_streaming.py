@@ -34,6 +34,7 @@ def _drain(spark, landing, start):
 
 def test_edge_ingest_survives_a_restart(spark, workdir):
     landing = f"{workdir}/landing"
+    # Made-up link lines, two of them unreadable on purpose.
     _land(spark, _lines(0, ["1 2", "bad", "2 3"]), landing)
     start = lambda s: jobs.ingest_edges(s, f"{workdir}/edges", f"{workdir}/q", f"{workdir}/ck")
     _drain(spark, landing, start)
@@ -93,6 +94,7 @@ def test_point_ingest_skips_stored_ids(spark, workdir):
     schema = "point_id bigint, features array<double>, label double, recorded_at timestamp"
     t = dt.datetime(2026, 3, 1)
     landing = f"{workdir}/landing"
+    # Made-up points: a repeat, a short vector and a NaN feature among usable ones.
     rows1 = [(1, [1.0, 2.0], 1.0, t), (2, [1.0], 1.0, t)]
     rows2 = [(1, [1.0, 2.0], 1.0, t), (3, [0.5, float("nan")], -1.0, t), (4, [0.0, 0.0], -1.0, t)]
     start = lambda s: jobs.ingest_points(s, 2, f"{workdir}/train", f"{workdir}/q", f"{workdir}/ck")
