@@ -203,30 +203,26 @@ def ingest_points(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Appends usable points to the training table and unusable ones, with the reason, to the
-    quarantine; a point_id already stored by an earlier micro-batch is skipped."""
+    quarantine, each point_id once.
+
+    Repeated deliveries are dropped by the query's state store, keyed by point_id and spread
+    over the state partitions: a micro-batch looks up only its own ids, so its cost does not
+    grow with the stored tables. Copies of a point are identical, so the first one decides
+    where the point goes. The stream promises no order, so no id is ever dropped from state.
+    """
+    unique = points.dropDuplicates(["point_id"])
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        flagged = batch.dropDuplicates(["point_id"]).withColumn(
-            "reason", reject_reason("features", "label", dims)
-        ).persist()
+        flagged = batch.withColumn("reason", reject_reason("features", "label", dims)).persist()
         try:
-            seen = read_epochs(spark, train_path, POINT_SCHEMA).where(F.col("epoch") != epoch_id)
-            good = flagged.where(F.col("reason").isNull()).join(
-                seen.select("point_id"), "point_id", "left_anti"
-            )
+            good = flagged.where(F.col("reason").isNull())
             write_epoch(good.select("point_id", "features", "label", "recorded_at"), train_path, epoch_id)
-            held = read_epochs(spark, quarantine_path, POINT_QUARANTINE_SCHEMA).where(
-                F.col("epoch") != epoch_id
-            )
-            bad = flagged.where(F.col("reason").isNotNull()).join(
-                held.select("point_id"), "point_id", "left_anti"
-            )
+            bad = flagged.where(F.col("reason").isNotNull())
             write_epoch(bad.select("point_id", "reason"), quarantine_path, epoch_id)
         finally:
             flagged.unpersist()
 
-    return start_batches(points, handle, checkpoint_path, available_now)
+    return start_batches(unique, handle, checkpoint_path, available_now)
 
 
 def read_points(spark: SparkSession, train_path: str) -> DataFrame:
