@@ -12,7 +12,11 @@ def in_unit_circle(x: Column, y: Column) -> Column:
 
 
 def in_closed_square(x: Column, y: Column) -> Column:
-    """True when both coordinates are non-null, not NaN and within [-1, 1]."""
-    return F.coalesce(
-        ~F.isnan(x) & ~F.isnan(y) & (F.abs(x) <= 1.0) & (F.abs(y) <= 1.0), F.lit(False)
+    """True when both coordinates are non-null, not NaN and within [-1, 1]; never null.
+
+    The null checks are separate conjuncts, so the scan receives them as pushed filters.
+    """
+    return (
+        x.isNotNull() & y.isNotNull()
+        & ~F.isnan(x) & ~F.isnan(y) & (F.abs(x) <= 1.0) & (F.abs(y) <= 1.0)
     )
