@@ -17,7 +17,12 @@ A source with more edges than `max_bucket_edges` would put all of them in one ta
 sources are split: their edges are spread over ceil(outdeg / max_bucket_edges) buckets and the
 graph is partitioned by (src, bucket); each iteration sends the source's rank message once per
 bucket. The replication is bounded by edges / max_bucket_edges, so no task holds more than about
-one bucket of a hub.
+one bucket of a hub. Edges with a line_id are spread by its hash. Without line ids, a hot
+source's repeated copies of one link would all hash alike, so its edges are first counted per
+(src, dst) with map-side partial aggregation and stored as one weighted row per distinct link
+(`copies`); an iteration sends copies * rank / outdeg along such a row. The list of hot sources
+has at most edges / max_bucket_edges rows; it is broadcast when that count is below
+`HOT_BROADCAST_ROWS`, and joined by a shuffle (which adaptive execution splits) beyond it.
 """
 
 from __future__ import annotations
@@ -34,6 +39,8 @@ from iterlytics.operators.graph import out_degrees
 RESET = 0.15
 DAMPING = 0.85
 DEFAULT_MAX_BUCKET_EDGES = 1_000_000
+# Largest list of hot sources (src, buckets) that is broadcast to tag their edges.
+HOT_BROADCAST_ROWS = 1_000_000
 
 
 def _shuffle_partitions(df: DataFrame) -> int:
@@ -79,8 +86,10 @@ def update_ranks(contribs: DataFrame, reset: float = RESET, damping: float = DAM
 class PreparedGraph:
     """A graph laid out for repeated rank iterations.
 
-    edges: src, dst, bucket; hash-partitioned by src (by src and bucket when `salted`), sorted
-        within partitions and cached. bucket is 0 except for the edges of split hot sources.
+    edges: src, dst, bucket and, when `weighted`, copies; hash-partitioned by src (by src and
+        bucket when `salted`), sorted within partitions and cached. bucket is 0 except for the
+        edges of split hot sources. A row stands for `copies` identical edges (1 unless
+        weighted).
     sources: src, out_degree, buckets; hash-partitioned by src with the same partition count,
         sorted and cached. One row per vertex with out-edges.
     """
@@ -89,11 +98,14 @@ class PreparedGraph:
     sources: DataFrame
     partitions: int
     salted: bool
+    weighted: bool = False
 
     def with_out_degree(self) -> DataFrame:
-        """(src, dst, out_degree) per edge; both sides share their partitioning, so no shuffle."""
+        """(src, dst, out_degree) per stored edge row, plus copies when `weighted`; both sides
+        share their partitioning, so no shuffle."""
+        extra = ["copies"] if self.weighted else []
         return self.edges.join(self.sources.select("src", "out_degree"), "src").select(
-            "src", "dst", "out_degree"
+            "src", "dst", "out_degree", *extra
         )
 
     def unpersist(self) -> None:
@@ -133,14 +145,37 @@ def prepare_graph(
             .sortWithinPartitions("src")
             .persist(level)
         )
-        # One job fills the sources cache and tells whether any source needs splitting.
-        salted = (sources.agg(F.max("buckets")).first()[0] or 1) > 1
+        # One job fills the sources cache and counts the sources that need splitting.
+        stats = sources.agg(
+            F.max("buckets").alias("most"), F.count(F.when(F.col("buckets") > 1, 1)).alias("hot")
+        ).first()
+        salted = (stats["most"] or 1) > 1
+        weighted = salted and "line_id" not in extra
         if salted:
             hot = sources.where(F.col("buckets") > 1).select("src", "buckets")
-            bucket = F.coalesce(
-                F.pmod(F.xxhash64(*spread), F.col("buckets")).cast("int"), F.lit(0)
-            )
-            keyed = parsed.join(hot, "src", "left").select("src", "dst", bucket.alias("bucket"))
+            if stats["hot"] <= HOT_BROADCAST_ROWS:
+                hot = F.broadcast(hot)
+            tagged = parsed.join(hot, "src", "left")
+            if weighted:
+                cold = tagged.where(F.col("buckets").isNull()).select(
+                    "src", "dst", F.lit(0).alias("bucket"), F.lit(1).cast("bigint").alias("copies")
+                )
+                links = (
+                    tagged.where(F.col("buckets").isNotNull())
+                    .groupBy("src", "dst", "buckets")
+                    .agg(F.count(F.lit(1)).alias("copies"))
+                )
+                spread_hot = links.select(
+                    "src", "dst",
+                    F.pmod(F.xxhash64("src", "dst"), F.col("buckets")).cast("int").alias("bucket"),
+                    "copies",
+                )
+                keyed = cold.unionByName(spread_hot)
+            else:
+                bucket = F.coalesce(
+                    F.pmod(F.xxhash64(*spread), F.col("buckets")).cast("int"), F.lit(0)
+                )
+                keyed = tagged.select("src", "dst", bucket.alias("bucket"))
             keys = ["src", "bucket"]
         else:
             keyed = parsed.select("src", "dst", F.lit(0).alias("bucket"))
@@ -149,7 +184,7 @@ def prepare_graph(
         graph_edges.count()
     finally:
         parsed.unpersist()
-    return PreparedGraph(graph_edges, sources, n, salted)
+    return PreparedGraph(graph_edges, sources, n, salted, weighted)
 
 
 def rank_step(
@@ -171,8 +206,9 @@ def rank_step(
     else:
         messages = messages.select("src", "message")
         keys = ["src"]
+    contrib = F.col("message") * F.col("copies") if graph.weighted else F.col("message")
     contribs = graph.edges.join(messages, keys).select(
-        F.col("dst").alias("id"), F.col("message").alias("contrib")
+        F.col("dst").alias("id"), contrib.alias("contrib")
     )
     return update_ranks(contribs, reset, damping)
 

@@ -65,6 +65,39 @@ def test_split_hubs_give_the_same_ranks(spark):
     assert_ranks(split, plain, tol=1e-12)
 
 
+def test_hot_copies_without_line_ids_are_collapsed_and_spread(spark):
+    # One source holds most edges, nearly all of them copies of a single link.
+    hub = [(0, 1)] * 300 + [(0, d) for d in range(2, 30)] + [(d, 0) for d in range(1, 30)] + QUIRKS
+    plain = as_dict(pr.link_rank(edges(spark, hub), 3))
+    graph = pr.prepare_graph(edges(spark, hub), max_bucket_edges=16)
+    try:
+        assert graph.salted and graph.weighted
+        rows = graph.edges.where("src = 0").collect()
+        assert len(rows) == 29
+        assert sum(r.copies for r in rows) == 328
+        assert len({r.bucket for r in rows}) > 1
+        split = as_dict(pr.pagerank(graph, 3))
+    finally:
+        graph.unpersist()
+    assert_ranks(split, plain, tol=1e-12)
+
+
+def test_hot_sources_with_line_ids_are_spread_by_line(spark):
+    hub = [(0, 1)] * 300 + [(d, 0) for d in range(1, 30)] + QUIRKS
+    rows = [(i, a, b) for i, (a, b) in enumerate(hub)]
+    e = spark.createDataFrame(rows, "line_id bigint, src bigint, dst bigint")
+    plain = as_dict(pr.link_rank(e, 3))
+    graph = pr.prepare_graph(e, max_bucket_edges=16)
+    try:
+        assert graph.salted and not graph.weighted
+        buckets = [r.bucket for r in graph.edges.where("src = 0").collect()]
+        assert len(buckets) == 300 and len(set(buckets)) > 10
+        split = as_dict(pr.pagerank(graph, 3))
+    finally:
+        graph.unpersist()
+    assert_ranks(split, plain, tol=1e-12)
+
+
 def test_partition_count_does_not_matter(spark):
     e = edges(spark, QUIRKS * 3 + CLOSED)
     base = as_dict(pr.link_rank(e, 3))
