@@ -11,13 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ASCII whitespace that separates tokens: space, tab, CR, LF, vertical tab, form feed.
-WHITESPACE_RUN = "[ \\t\\r\\n\\x0B\\f]+"
+WHITESPACE = "[ \\t\\r\\n\\x0B\\f]"
+WHITESPACE_RUN = WHITESPACE + "+"
 
 # A 64-bit id token: an optional sign and one or more ASCII digits (leading zeros allowed).
 INTEGER_TOKEN = "^[+-]?[0-9]+$"
 
 # The same two patterns in the syntax DuckDB's regular expressions accept.
-WHITESPACE_RUN_SQL = r"[ \t\r\n\v\f]+"
+WHITESPACE_SQL = r"[ \t\r\n\v\f]"
+WHITESPACE_RUN_SQL = WHITESPACE_SQL + "+"
 INTEGER_TOKEN_SQL = r"[+-]?[0-9]+"
 
 
@@ -93,3 +95,42 @@ def parsed_string_edges_sql(table: str, columns: str = "line_id") -> str:
 SELECT {columns}, t[1] AS src, t[2] AS dst
 FROM (SELECT *, regexp_split_to_array(value, '{WHITESPACE_RUN_SQL}') AS t FROM {table}) tok
 WHERE t[2] IS NOT NULL AND t[2] <> ''"""
+
+
+# Why a line is not a 64-bit edge, checked in this order.
+LONG_REJECT_REASONS = ("null", "blank", "empty_token", "one_token", "not_integer", "out_of_range")
+
+
+def long_reject_reason(value: Column | str) -> Column:
+    """The first reason in `LONG_REJECT_REASONS` that a line fails, or null for a valid line.
+
+    blank: only whitespace. empty_token: leading whitespace gives an empty first token.
+    one_token: no second token, or only trailing whitespace after the first. not_integer: a
+    token is not a signed decimal integer. out_of_range: an integer token outside 64 bits.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    tokens = line_tokens(v)
+    first, second = token(tokens, 0), token(tokens, 1)
+    integers = first.rlike(INTEGER_TOKEN) & second.rlike(INTEGER_TOKEN)
+    return (
+        F.when(v.isNull(), F.lit("null"))
+        .when(v.rlike(f"^{WHITESPACE}*$"), F.lit("blank"))
+        .when(first == F.lit(""), F.lit("empty_token"))
+        .when(second.isNull() | (second == F.lit("")), F.lit("one_token"))
+        .when(~integers, F.lit("not_integer"))
+        .when(first.try_cast("bigint").isNull() | second.try_cast("bigint").isNull(), F.lit("out_of_range"))
+    )
+
+
+def long_reject_reason_sql(table: str) -> str:
+    """DuckDB SQL adding `reason` (as `long_reject_reason`) to every row of a line table."""
+    return f"""
+SELECT *, CASE
+  WHEN value IS NULL THEN 'null'
+  WHEN regexp_full_match(value, '{WHITESPACE_SQL}*') THEN 'blank'
+  WHEN t[1] = '' THEN 'empty_token'
+  WHEN len(t) < 2 OR t[2] = '' THEN 'one_token'
+  WHEN NOT (regexp_full_match(t[1], '{INTEGER_TOKEN_SQL}') AND regexp_full_match(t[2], '{INTEGER_TOKEN_SQL}')) THEN 'not_integer'
+  WHEN try_cast(t[1] AS BIGINT) IS NULL OR try_cast(t[2] AS BIGINT) IS NULL THEN 'out_of_range'
+END AS reason
+FROM (SELECT *, regexp_split_to_array(value, '{WHITESPACE_RUN_SQL}') AS t FROM {table}) tok"""

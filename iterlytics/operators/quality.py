@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from iterlytics.functions.edges import long_reject_reason
 from iterlytics.functions.hours import MICROS_PER_HOUR, MICROS_PER_MINUTE, micros_between
 from iterlytics.operators.parse import classify_edge_lines
 
@@ -32,3 +33,19 @@ def line_quality_by_file(lines: DataFrame, id_type: str = "long") -> DataFrame:
         F.min("event_time").alias("first_event"),
         F.max("arrived_at").alias("last_arrival"),
     )
+
+
+def rejects_by_reason(lines: DataFrame, value: str = "value", by: str = "file") -> DataFrame:
+    """(file, reason, lines): the unreadable link lines of each file counted per reject reason.
+
+    Reasons are those of `long_reject_reason`. The counts are partially aggregated map-side,
+    so a file or reason holding most lines moves as one row per task.
+    """
+    reason = long_reject_reason(value)
+    return (
+        lines.select(by, reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+        .groupBy(by, "reason")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+

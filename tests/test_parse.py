@@ -80,3 +80,28 @@ def test_strict_fails_on_a_bad_line(lines):
 def test_strict_passes_clean_lines(spark):
     df = spark.createDataFrame([(1, "1 2"), (2, "2\t3\t")], "line_id bigint, value string")
     assert sorted(tuple(r) for r in parse_edges_strict(df).collect()) == [(1, 2), (2, 3)]
+
+
+REASONS = {
+    5: "not_integer", 6: "empty_token", 7: "not_integer", 8: "not_integer", 9: "out_of_range",
+    10: "blank", 11: "one_token", 12: "one_token", 15: "not_integer", 16: "not_integer",
+    17: "not_integer", 18: "blank",
+}
+
+
+def test_reject_reasons_name_every_invalid_line(lines):
+    from iterlytics.functions.edges import long_reject_reason
+
+    rows = classify_edge_lines(lines, "long").select(
+        "line_id", "valid", long_reject_reason("value").alias("reason")
+    ).collect()
+    assert {r.line_id: r.reason for r in rows if r.reason is not None} == REASONS
+    assert all((r.reason is None) == r.valid for r in rows)
+
+
+def test_rejects_by_reason_add_up_to_the_quarantine(spark, tiny):
+    from iterlytics.plans import link_graph
+
+    counts = link_graph.edge_line_rejects_by_reason(spark, tiny).collect()
+    assert sum(r.lines for r in counts) == link_graph.edge_line_rejects(spark, tiny).count()
+    assert len({(r.file, r.reason) for r in counts}) == len(counts)

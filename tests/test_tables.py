@@ -20,6 +20,7 @@ PAIRS = [
     (link_graph.graph_summary, link_graph.GRAPH_SUMMARY_SQL),
     (link_graph.duplicate_edges, link_graph.DUPLICATE_EDGES_SQL),
     (link_graph.edge_line_quality_by_file, link_graph.EDGE_LINE_QUALITY_BY_FILE_SQL),
+    (link_graph.edge_line_rejects_by_reason, link_graph.EDGE_LINE_REJECTS_BY_REASON_SQL),
     (url_graph.parse_edges_string, url_graph.PARSE_EDGES_STRING_SQL),
     (url_graph.url_out_degrees, url_graph.URL_OUT_DEGREES_SQL),
     (url_graph.url_adjacency_lists, url_graph.URL_ADJACENCY_LISTS_SQL),
