@@ -212,3 +212,29 @@ def summed_loss(points: DataFrame, weights: Sequence[float]) -> DataFrame:
         F.coalesce(F.sum(log1p_exp(F.col("z"))), F.lit(0.0)).alias("loss"),
         F.count(F.when(F.col("z") >= 0, 1)).alias("errors"),
     )
+
+
+def class_errors(points: DataFrame, trace: Sequence[Sequence[float]]) -> DataFrame:
+    """(pass, label, points, errors) for every weight vector of `trace` (pass is its position)
+    and every class present; errors are the points with y * w.x <= 0, the ones the weights do
+    not place strictly on their own side.
+
+    All passes are counted in one scan: a single global aggregate holds two counts per pass
+    and class, so no rows are shuffled.
+    """
+    y = F.col("label")
+    cells = []
+    for p, weights in enumerate(trace):
+        wrong = y * dot(F.col("features"), weights) <= F.lit(0.0)
+        for label in (-1.0, 1.0):
+            mine = y == F.lit(label)
+            cells.append(
+                F.struct(
+                    F.lit(p).alias("pass"),
+                    F.lit(label).alias("label"),
+                    F.count(F.when(mine, 1)).alias("points"),
+                    F.count(F.when(mine & wrong, 1)).alias("errors"),
+                )
+            )
+    counts = points.agg(F.array(*cells).alias("c")).select(F.explode("c").alias("c"))
+    return counts.select("c.*").where(F.col("points") > 0)

@@ -187,6 +187,34 @@ def _loss_sql(k: int) -> str:
 LR_LOSS_TRACE_SQL = _FIVE_PASSES_SQL + "\n" + "\nUNION ALL\n".join(_loss_sql(k) for k in range(6))
 
 
+def lr_training_errors(spark: SparkSession, folder: str, passes: int = 5) -> DataFrame:
+    """(pass, label, points, errors) per class at the start weights (pass 0) and after each of
+    five passes from the stored start weights; errors are points with y * w.x <= 0."""
+    w = stored_weights(spark, folder)
+    points = _usable(spark, folder, len(w)).select("features", "label").persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        trace = [w] + lr.fit_trace(points, w, passes)
+        rows = [tuple(r) for r in lr.class_errors(points, trace).collect()]
+    finally:
+        points.unpersist()
+    return spark.createDataFrame(rows, "pass int, label double, points bigint, errors bigint")
+
+
+def _class_errors_sql(k: int) -> str:
+    margin = f"label * list_dot_product(features, (SELECT w FROM w{k}))"
+    return (
+        f"SELECT {k} AS pass, label, count(*) AS points,"
+        f" count(*) FILTER (WHERE {margin} <= 0) AS errors FROM pts GROUP BY label"
+    )
+
+
+LR_TRAINING_ERRORS_SQL = _FIVE_PASSES_SQL + "\n" + "\nUNION ALL\n".join(
+    _class_errors_sql(k) for k in range(6)
+)
+
+
 def logistic_regression_embeddings(spark: SparkSession, folder: str, dims: int = 64, passes: int = 5) -> DataFrame:
     """(dim, weight) after five passes from zero weights over the embedding table, classes by
     the parity of its label."""

@@ -56,6 +56,7 @@ PAIRS = [
     (regression.gradient_step, regression.GRADIENT_STEP_SQL),
     (regression.lr_weight_trace, regression.LR_WEIGHT_TRACE_SQL),
     (regression.lr_loss_trace, regression.LR_LOSS_TRACE_SQL),
+    (regression.lr_training_errors, regression.LR_TRAINING_ERRORS_SQL),
     (regression.logistic_regression_table_job, regression.LOGISTIC_REGRESSION_TABLE_JOB_SQL),
     (regression.logistic_regression_embeddings, regression.LOGISTIC_REGRESSION_EMBEDDINGS_SQL),
     (points.flag_in_circle, points.FLAG_IN_CIRCLE_SQL),
@@ -186,3 +187,10 @@ def test_generated_job_matches_numpy(spark, tiny):
     got = regression.logistic_regression_generated_job(spark, tiny).orderBy("dim").toPandas()
     assert len(got) == 1000
     assert np.allclose(got.weight.to_numpy(), expected, rtol=1e-9, atol=1e-9)
+
+
+def test_class_errors_add_up_to_the_loss_trace(spark, tiny):
+    errors = {}
+    for r in regression.lr_training_errors(spark, tiny).collect():
+        errors[r["pass"]] = errors.get(r["pass"], 0) + r.errors
+    assert errors == {r["pass"]: r.errors for r in regression.lr_loss_trace(spark, tiny).collect()}
