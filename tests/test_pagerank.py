@@ -202,3 +202,12 @@ def test_pagerank_takes_plain_edges(spark):
     e = edges(spark, [(1, 2), (2, 3), (3, 1), (1, 3)])
     got = {r.id: r.rank for r in pr.pagerank(e, 3).collect()}
     assert got == pytest.approx({1: 1.0541875, 2: 0.72853125, 3: 1.21728125}, abs=1e-12)
+
+
+def test_no_edges_give_no_ranks(spark):
+    e = edges(spark, [])
+    ranks = pr.link_rank(e, 3)
+    assert ranks.columns == ["id", "rank"] and ranks.count() == 0
+    assert pr.link_rank_trace(e, 2).count() == 0
+    mass = [tuple(r) for r in pr.rank_mass(e, 2).orderBy("iteration").collect()]
+    assert mass == [(0, 0, 0.0, 0.0), (1, 0, 0.0, 0.0), (2, 0, 0.0, 0.0)]
