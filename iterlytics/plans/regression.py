@@ -148,9 +148,21 @@ def logistic_regression_table_job(spark: SparkSession, folder: str, passes: int
     weights and writes the final weights as a table. Returns the weights."""
     w = stored_weights(spark, folder)
     out = job_folder(spark, "regression-job")
-    points = labelled_points(spark, folder)
-    lr.point_rejects(points, len(w)).write.parquet(f"{out}/quarantine")
-    final = lr.logistic_regression(lr.usable_points(points, len(w)), w, passes)
+    # Copies of a point are identical, so one de-duplication serves both outputs and the
+    # delivered table is read once.
+    checked = lr.distinct_points(
+        labelled_points(spark, folder).select(
+            "point_id", "features", "label",
+            lr.reject_reason("features", "label", len(w)).alias("reason"),
+        )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        checked.where(F.col("reason").isNotNull()).select("point_id", "reason").write.parquet(
+            f"{out}/quarantine"
+        )
+        final = lr.logistic_regression(checked.where(F.col("reason").isNull()), w, passes)
+    finally:
+        checked.unpersist()
     lr.weights_frame(spark, final).write.parquet(f"{out}/weights")
     return spark.read.parquet(f"{out}/weights")
 
