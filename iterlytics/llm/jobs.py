@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from iterlytics.llm import preference, repetition
+from iterlytics.llm import archive, contamination, lines, packing, preference, repetition, sharding
+from iterlytics.plans.tables import job_folder
 from iterlytics.sources.lines import read_table
 
 
@@ -24,3 +25,51 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_repetition(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol, line and repeat counts of every document, and the verdict of the quality rules."""
     return repetition.repetition_report(read_table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all documents to eight shuffled shards and reports where each one went."""
+    docs = read_table(spark, folder, "documents")
+    dealt = sharding.write_shards(docs, sharding.shard_folder(docs))
+    return dealt.select(
+        "doc_id",
+        sharding.record_size().alias("size"),
+        F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives all pages, then reads every record back from the archives."""
+    path = job_folder(spark, "archives")
+    archive.write_archives(archive.link_copies(read_table(spark, folder, "pages")), path, date="2026-03-01T00:00:00Z")
+    found = archive.read_archives(spark, path, payloads=False)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Packs all documents into sequences of 1024 tokens and reports each piece's place."""
+    pieces = packing.cut_documents(read_table(spark, folder, "documents"), packing.default_vocabulary())
+    return packing.place_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Indexes the long lines of all documents, drops those that five or more hold, and reports per document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    index = lines.LineIndex(spark, job_folder(spark, "line-index"))
+    index.insert(docs)
+    marked, dropped = index.mark(docs.withColumn("n_lines", F.size(F.split(F.coalesce("text", F.lit("")), "\n", -1)).cast("long")))
+    kept = lines.rewrite(marked, dropped)
+    return kept.select("doc_id", "n_lines", F.col(dropped).alias("n_dropped"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Finds every ten-word passage of the benchmark items in the documents, and reports per document."""
+    docs, items = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    found = contamination.contamination_report(docs, items)
+    names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    counts = ("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"))
+    return found.select(*counts, F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
