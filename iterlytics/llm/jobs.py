@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from iterlytics.llm import archive, contamination, lines, packing, preference, repetition, sharding
+from iterlytics.llm import archive, contamination, lines, near_duplicates, packing, preference, repetition, sharding, spans, toxicity
 from iterlytics.plans.tables import job_folder
 from iterlytics.sources.lines import read_table
 
@@ -73,3 +73,22 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
     counts = ("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"))
     return found.select(*counts, F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def documents_without_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Cuts every 20-word run that stands earlier in the corpus out of the documents, and reports per document."""
+    left = spans.cut_repeats(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups all documents that share 80 % of their two-word shingles; the smallest id of a group is kept."""
+    groups = near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; labels of fold 0 of 5 are held out."""
+    labels = read_table(spark, folder, "labels").where(_fold(5) != 0)
+    scored = toxicity.score_toxicity(read_table(spark, folder, "documents"), labels.select("doc_id", F.col("toxic").alias("label")))
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

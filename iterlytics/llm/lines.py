@@ -218,7 +218,7 @@ class LineIndex:
         name = _fresh(docs.columns, "dropped_lines")
         dropped = references.join(repeated, KEY).where(F.col("doc_id") < F.col("last")).groupBy("doc_id")
         dropped = stored(dropped.agg(F.collect_set("key").alias(name)), "dropped-lines")
-        return docs.join(dropped, "doc_id", "left").select(*docs.columns, name), name
+        return docs.join(dropped.hint("merge"), "doc_id", "left").select(*docs.columns, name), name
 
     def drop_repeated(self, docs: DataFrame) -> DataFrame:
         """`docs` without the repeated lines, which stay only in the largest doc_id that holds them."""
