@@ -1,7 +1,7 @@
 """Scores texts for toxicity with a bidirectional gated recurrent network, trained in NumPy.
 
-Each word enters with two inputs: how far the word itself, and how far its most telling five letters,
-point to toxic documents in the training sample. The network reads windows of 32 words in both
+Each word enters with two inputs: how far the word itself, and how far its most telling
+beginning, point to toxic documents in the training sample. The network reads windows of 32 words in both
 directions, pools them by attention and gives each a probability. Windows overlap by half and cover the
 whole text; a document scores as its worst window.
 
@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from iterlytics.llm.words import FOLDED_KEYS, Block, word_blocks
 
-WINDOW, STRIDE, LETTERS = 32, 16, 5
-WORD_SLOTS, LETTER_SLOTS = 1 << 20, 1 << 18
+WINDOW, STRIDE = 32, 16
+#: Lengths in bytes of the beginnings by which words of one family are known.
+BEGINNINGS = (4, 5, 6, 7, 8)
+WORD_SLOTS, LETTER_SLOTS = 1 << 20, 1 << 20
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -30,35 +32,29 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _letter_slots(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte the table slot of the five letters that end there, and whether one word holds them all."""
-    slots = np.zeros(len(block.data), np.uint64)
-    keys = FOLDED_KEYS[block.data]
-    for back in range(min(LETTERS, len(keys))):
-        slots[back:] += keys[: len(keys) - back] * np.uint64(2 * back + 1)
-    inside = np.zeros(len(keys) + 1, np.int64)
-    long = block.ends - block.starts >= LETTERS
-    inside[block.starts[long] + LETTERS - 1] += 1
-    np.subtract.at(inside, block.ends[long], 1)
-    return (slots >> np.uint64(40)).astype(np.int64) % LETTER_SLOTS, np.cumsum(inside)[:-1] > 0
+    """For each word the table slots of its beginnings, one column per length, and which of them it has."""
+    ends = block.starts[:, None] + np.array(BEGINNINGS)
+    has = ends <= block.ends[:, None]
+    hashes = block.spans(np.broadcast_to(block.starts[:, None], ends.shape), np.where(has, ends, block.ends[:, None]))
+    return (hashes % np.uint64(LETTER_SLOTS)).astype(np.int64), has
 
 
 def _word_slots(block: Block) -> np.ndarray:
     return (block.hashes % np.uint64(WORD_SLOTS)).astype(np.int64)
 
 
-def _evidence(toxic: np.ndarray, clean: np.ndarray, share: float, prior: float = 10.0) -> np.ndarray:
+def _evidence(toxic: np.ndarray, clean: np.ndarray, share: float, prior: float = 5.0) -> np.ndarray:
     """How much likelier a slot is in toxic documents, on a log scale; 0 for slots never met.
 
-    `toxic` and `clean` are the documents of each kind that hold it, `share` is the toxic part of all.
+    `toxic` and `clean` are the documents of each kind that hold it, and `share` is the toxic part of
+    all. The prior, in toxic documents, keeps words of a few documents near 0.
     """
-    return np.log((toxic / share + prior) / (clean / (1 - share) + prior)).astype(np.float32)
+    return np.log((toxic + prior) / (clean * share / (1 - share) + prior)).astype(np.float32)
 
 
-def _inputs(block: Block, words: np.ndarray, letters: np.ndarray) -> np.ndarray:
-    """Two inputs for each word, from evidence by word and by byte."""
-    spans = np.stack([block.starts, block.ends], axis=1).ravel()
-    most = np.maximum.reduceat(np.append(letters, np.float32(0)), spans)[::2] if len(spans) else letters[:0]
-    return np.stack([words, most], axis=1)
+def _inputs(words: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """Two inputs for each word: its own evidence and the highest of its beginnings."""
+    return np.stack([words, letters.max(axis=1, initial=0)], axis=1)
 
 
 def windows(block: Block, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -154,43 +150,49 @@ class Model:
         """The highest window probability of each text."""
         scores = []
         for block in word_blocks(texts, FOLDED_KEYS):
-            slots, inside = _letter_slots(block)
-            x, row = windows(block, _inputs(block, self.words[_word_slots(block)], self.letters[slots] * inside))
+            slots, has = _letter_slots(block)
+            x, row = windows(block, _inputs(self.words[_word_slots(block)], self.letters[slots] * has))
             p = np.concatenate([self.network.forward(x[i : i + 4096])[0] for i in range(0, len(x), 4096)])
             scores.append(np.maximum.reduceat(p, np.searchsorted(row, np.arange(block.n_rows))))
         return np.concatenate(scores).astype(np.float64) if scores else np.zeros(0)
 
 
-def train_model(texts: list[str | None], labels: np.ndarray) -> Model:
+def train_model(texts: list[str | None], labels: np.ndarray, folds: int = 4) -> Model:
     """Learns from whole texts with labels 0 and 1.
 
-    While the network trains, a document's own words don't count as evidence for its label. From a
-    toxic document it sees the window with the most evidence, from a clean one that window and another.
+    While the network trains, the evidence in a document comes from the other `folds - 1` parts of the
+    sample, as it will for unseen texts. From a toxic document it sees the window with the most evidence,
+    from a clean one that window and another. Toxic documents with no more evidence than clean ones have
+    are left out, as they would only teach it to suspect ordinary words.
     """
-    counts = {"words": np.zeros((2, WORD_SLOTS), np.int32), "letters": np.zeros((2, LETTER_SLOTS), np.int32)}
+    counts = {name: np.zeros((folds, 2, size), np.int32) for name, size in (("words", WORD_SLOTS), ("letters", LETTER_SLOTS))}
     blocks = [(b, _word_slots(b), *_letter_slots(b), labels[b.first : b.last]) for b in word_blocks(pa.array(texts, pa.string()), FOLDED_KEYS, 1 << 17)]
-    for block, words, slots, inside, label in blocks:
-        byte_row = np.repeat(np.arange(block.n_rows), np.diff(block.bounds))
-        for name, size, slot, row in (("words", WORD_SLOTS, words, block.row), ("letters", LETTER_SLOTS, slots[inside], byte_row[inside])):
+    for block, words, slots, has, label in blocks:
+        letter_row = np.broadcast_to(block.row[:, None], has.shape)
+        for name, size, slot, row in (("words", WORD_SLOTS, words, block.row), ("letters", LETTER_SLOTS, slots[has], letter_row[has])):
             once = np.unique(row * size + slot)
-            np.add.at(counts[name], (label[once // size], once % size), 1)
+            np.add.at(counts[name], ((block.first + once // size) % folds, label[once // size], once % size), 1)
+    totals = {name: held.sum(axis=0) for name, held in counts.items()}
     xs, ys, rng, share = [], [], np.random.default_rng(2), float(np.mean(labels))
-    for block, words, slots, inside, label in blocks:
-        byte_label = np.repeat(label, np.diff(block.bounds))
-        known = [
-            _evidence(counts[name][1][slot] - own, counts[name][0][slot] - (1 - own), share)
-            for name, slot, own in (("words", words, label[block.row]), ("letters", slots, byte_label))
-        ]
-        x, row = windows(block, _inputs(block, known[0], known[1] * inside))
+    for block, words, slots, has, label in blocks:
+        known = []
+        for name, slot, row in (("words", words, block.row), ("letters", slots, block.row[:, None])):
+            fold = (block.first + row) % folds
+            toxic, clean = (totals[name][k][slot] - counts[name][fold, k, slot] for k in (1, 0))
+            known.append(_evidence(toxic, clean, share))
+        x, row = windows(block, _inputs(known[0], known[1] * has))
         order = np.lexsort((x.max(axis=(1, 2)), row))
         last = np.searchsorted(row, np.arange(block.n_rows), side="right") - 1
         other = order[np.searchsorted(row, np.arange(block.n_rows)) + (rng.random(block.n_rows) * np.bincount(row)).astype(int)]
         clean = label == 0
         xs += [x[order[last]], x[other[clean]]]
         ys += [label, np.zeros(clean.sum(), int)]
+    x, y = np.concatenate(xs), np.concatenate(ys)
+    strongest = x.max(axis=(1, 2))
+    telling = (y == 0) | (strongest > np.quantile(strongest[y == 0], 0.98))
     network = Network()
-    network.train(np.concatenate(xs), np.concatenate(ys))
-    return Model(network, _evidence(*counts["words"][::-1], share), _evidence(*counts["letters"][::-1], share))
+    network.train(*((x[telling], y[telling]) if y[telling].any() else (x, y)))
+    return Model(network, _evidence(*totals["words"][::-1], share), _evidence(*totals["letters"][::-1], share))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) -> DataFrame:
