@@ -69,7 +69,7 @@ def _paths(docs: DataFrame, parts: int) -> DataFrame:
         for batch in batches:
             batch = batch.sort_by("doc_id")
             ids = batch.column(0).to_numpy()
-            for block in word_blocks(batch.column(1), block_bytes=4 << 20):
+            for block in word_blocks(batch.column(1), block_bytes=3 << 19):
                 bounds = block.word_bounds
                 at = np.flatnonzero(np.arange(len(block.row)) + EDGE <= bounds[block.row + 1])
                 if not len(at):
@@ -116,7 +116,7 @@ def _resolve(paths: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(np.concatenate(spans, axis=1).T, columns=["doc_id", "start", "n"])
 
 
-def repeated_spans(docs: DataFrame, part_bytes: int = 24 << 20) -> DataFrame:
+def repeated_spans(docs: DataFrame, part_bytes: int = 10 << 20) -> DataFrame:
     """doc_id, start and n: the edges from word `start` to `start + n - 1` stand earlier too.
 
     Edges are dealt to parts of about `part_bytes` of text, each of which one task holds in memory.
