@@ -240,7 +240,7 @@ def iterate_ranks(
         yield ranks
 
 
-def pagerank(
+def rank_vertices(
     graph: PreparedGraph | DataFrame,
     iterations: int = 3,
     reset: float = RESET,
@@ -286,7 +286,7 @@ def link_rank(
     result and releases the graph's caches."""
     graph = prepare_graph(edges, partitions, storage_level, max_bucket_edges)
     try:
-        return materialize(pagerank(graph, iterations, reset, damping))
+        return materialize(rank_vertices(graph, iterations, reset, damping))
     finally:
         graph.unpersist()
 

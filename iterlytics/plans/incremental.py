@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from iterlytics.functions.edges import parsed_long_edges_sql
-from iterlytics.operators import pagerank as pr
+from iterlytics.operators import ranking as pr
 from iterlytics.operators.parse import classify_edge_lines
 from iterlytics.plans import storage
 from iterlytics.plans.link_rank import LINK_RANK_LONG_IDS_SQL

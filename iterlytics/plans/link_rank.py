@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from iterlytics.functions.edges import parsed_long_edges_sql, parsed_string_edges_sql
-from iterlytics.operators import approx, graph as graph_ops, pagerank as pr
+from iterlytics.operators import approx, graph as graph_ops, ranking as pr
 from iterlytics.operators.parse import parse_edges
 from iterlytics.plans.tables import edge_lines, long_edges, url_edges
 from iterlytics.sources.lines import read_table

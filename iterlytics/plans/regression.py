@@ -257,9 +257,10 @@ LOGISTIC_REGRESSION_EMBEDDINGS_SQL = _EMBEDDING_POINTS_SQL + "".join(
 SELECT CAST(i - 1 AS INTEGER) AS dim, w[i] AS weight FROM (SELECT w, generate_subscripts(w, 1) AS i FROM w5) t"""
 
 
-def logistic_regression_seeded_start(spark: SparkSession, folder: str, seed: int = 42, passes: int = 5) -> DataFrame:
-    """(dim, weight) after five passes from seeded uniform start weights."""
-    dims = len(stored_weights(spark, folder))
+def logistic_regression_seeded_start(
+    spark: SparkSession, folder: str, seed: int = 42, passes: int = 5, dims: int = 100
+) -> DataFrame:
+    """(dim, weight) after five passes from seeded uniform start weights; reads labelled_points alone."""
     start = uniform_weights(spark, dims, seed)
     final = lr.logistic_regression(_usable(spark, folder, dims), start, passes)
     return lr.weights_frame(spark, final)

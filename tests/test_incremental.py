@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from iterlytics.operators import pagerank as pr
+from iterlytics.operators import ranking as pr
 from iterlytics.plans import incremental
 
 QUIRKS = [(1, 2), (1, 2), (1, 3), (2, 2), (2, 4), (3, 1), (5, 1), (5, 6)]

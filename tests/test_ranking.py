@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from iterlytics.operators import pagerank as pr
+from iterlytics.operators import ranking as pr
 
 CLOSED = [(1, 2), (1, 3), (2, 3), (3, 1)]
 QUIRKS = [(1, 2), (1, 2), (1, 3), (2, 2), (2, 4), (3, 1), (5, 1), (5, 6)]
@@ -59,7 +59,7 @@ def test_split_hubs_give_the_same_ranks(spark):
     graph = pr.prepare_graph(edges(spark, hub), max_bucket_edges=4)
     try:
         assert graph.salted
-        split = as_dict(pr.pagerank(graph, 3))
+        split = as_dict(pr.rank_vertices(graph, 3))
     finally:
         graph.unpersist()
     assert_ranks(split, plain, tol=1e-12)
@@ -76,7 +76,7 @@ def test_hot_copies_without_line_ids_are_collapsed_and_spread(spark):
         assert len(rows) == 29
         assert sum(r.copies for r in rows) == 328
         assert len({r.bucket for r in rows}) > 1
-        split = as_dict(pr.pagerank(graph, 3))
+        split = as_dict(pr.rank_vertices(graph, 3))
     finally:
         graph.unpersist()
     assert_ranks(split, plain, tol=1e-12)
@@ -92,7 +92,7 @@ def test_hot_sources_with_line_ids_are_spread_by_line(spark):
         assert graph.salted and not graph.weighted
         buckets = [r.bucket for r in graph.edges.where("src = 0").collect()]
         assert len(buckets) == 300 and len(set(buckets)) > 10
-        split = as_dict(pr.pagerank(graph, 3))
+        split = as_dict(pr.rank_vertices(graph, 3))
     finally:
         graph.unpersist()
     assert_ranks(split, plain, tol=1e-12)
@@ -137,7 +137,7 @@ def test_many_iterations_cut_lineage(spark):
     ring = [(i, (i + 1) % 7) for i in range(7)]
     graph = pr.prepare_graph(edges(spark, ring))
     try:
-        ranks = as_dict(pr.pagerank(graph, 30, checkpoint_interval=5))
+        ranks = as_dict(pr.rank_vertices(graph, 30, checkpoint_interval=5))
     finally:
         graph.unpersist()
     assert_ranks(ranks, {i: 1.0 for i in range(7)}, tol=1e-12)
@@ -171,7 +171,7 @@ def test_iterations_do_not_move_the_graph(spark):
         e = edges(spark, [(i % 50, (i * 7) % 50) for i in range(500)])
         graph = pr.prepare_graph(e)
         try:
-            ranks = pr.pagerank(graph, 3)
+            ranks = pr.rank_vertices(graph, 3)
             ranks.collect()
             plan = ranks._jdf.queryExecution().executedPlan()
             shuffles = _exchanges(plan)
@@ -198,9 +198,9 @@ def test_prepared_graph_columns(spark):
     assert rows == sorted((a, b, dict([(1, 3), (2, 2), (3, 1), (5, 2)])[a]) for a, b in QUIRKS)
 
 
-def test_pagerank_takes_plain_edges(spark):
+def test_ranking_takes_plain_edges(spark):
     e = edges(spark, [(1, 2), (2, 3), (3, 1), (1, 3)])
-    got = {r.id: r.rank for r in pr.pagerank(e, 3).collect()}
+    got = {r.id: r.rank for r in pr.rank_vertices(e, 3).collect()}
     assert got == pytest.approx({1: 1.0541875, 2: 0.72853125, 3: 1.21728125}, abs=1e-12)
 
 
