@@ -8,30 +8,25 @@ that receives at least one contribution the rank
 Ranks are not normalised, a vertex that receives nothing leaves the result, and the rank of a
 vertex without out-edges is reported but not passed on. There is no convergence test.
 
-Execution plan. The graph is prepared once: edges carry their source's out-degree and are
+Execution plan. The graph is prepared once: every edge carries its source's out-degree, and edges are
 hash-partitioned by source and cached, so each iteration joins the ranks (which the previous
 aggregation already left partitioned by vertex) without moving the edges. The only per-iteration
 shuffle is the partially aggregated contribution sums.
 
-A source with more edges than `max_bucket_edges` would put all of them in one task. Such hot
-sources are split: their edges are spread over ceil(outdeg / max_bucket_edges) buckets and the
-graph is partitioned by (src, bucket); each iteration sends the source's rank message once per
-bucket. The replication is bounded by edges / max_bucket_edges, so no task holds more than about
-one bucket of a hub. Edges with a line_id are spread by its hash. Without line ids, a hot
-source's repeated copies of one link would all hash alike, so its edges are first counted per
-(src, dst) with map-side partial aggregation and stored as one weighted row per distinct link
-(`copies`); an iteration sends copies * rank / outdeg along such a row. The list of hot sources
-has at most edges / max_bucket_edges rows; it is broadcast when that count is below
-`HOT_BROADCAST_ROWS`, and joined by a shuffle (which adaptive execution splits) beyond it.
+A source with more edges than one bucket holds would put all of them in one task. The edges of such
+hot sources are spread over several buckets and the graph is partitioned by (src, bucket); each
+iteration sends the source's rank message once per bucket. The prepared table has one row per edge
+and the same columns whether or not a source is hot. The broadcast list of hot sources has at most
+edges / bucket size rows, and buckets grow with the graph so that this never exceeds `HOT_SOURCES`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from iterlytics.operators.graph import out_degrees
@@ -39,8 +34,8 @@ from iterlytics.operators.graph import out_degrees
 RESET = 0.15
 DAMPING = 0.85
 DEFAULT_MAX_BUCKET_EDGES = 1_000_000
-# Largest list of hot sources (src, buckets) that is broadcast to tag their edges.
-HOT_BROADCAST_ROWS = 1_000_000
+# Most hot sources that a graph can have; their list (src, buckets) is broadcast to tag their edges.
+HOT_SOURCES = 1_000_000
 
 
 def _shuffle_partitions(df: DataFrame) -> int:
@@ -54,24 +49,6 @@ def init_ranks(edges: DataFrame, value: float = 1.0) -> DataFrame:
     )
 
 
-def with_out_degree(edges: DataFrame) -> DataFrame:
-    """The edges with their source's out-degree added as `out_degree`.
-
-    A plain equi-join on the source; adaptive execution splits a hot source's partition.
-    """
-    return edges.join(out_degrees(edges), "src")
-
-
-def rank_contributions(graph: DataFrame, ranks: DataFrame) -> DataFrame:
-    """One row per edge of a ranked source: the graph's other columns, id = dst and
-    contrib = rank(src) / out_degree(src). `graph` needs src, dst and out_degree."""
-    joined = graph.join(ranks.withColumnRenamed("id", "src"), "src")
-    others = [c for c in graph.columns if c not in ("src", "dst", "out_degree")]
-    return joined.select(
-        *others, F.col("dst").alias("id"), (F.col("rank") / F.col("out_degree")).alias("contrib")
-    )
-
-
 def update_ranks(contribs: DataFrame, reset: float = RESET, damping: float = DAMPING) -> DataFrame:
     """(id, rank = reset + damping * sum of contrib) per receiving vertex.
 
@@ -86,131 +63,130 @@ def update_ranks(contribs: DataFrame, reset: float = RESET, damping: float = DAM
 class PreparedGraph:
     """A graph laid out for repeated rank iterations.
 
-    edges: src, dst, bucket and, when `weighted`, copies; hash-partitioned by src (by src and
-        bucket when `salted`), sorted within partitions and cached. bucket is 0 except for the
-        edges of split hot sources. A row stands for `copies` identical edges (1 unless
-        weighted).
-    sources: src, out_degree, buckets; hash-partitioned by src with the same partition count,
-        sorted and cached. One row per vertex with out-edges.
+    edges: one row per edge with src, dst, out_degree, bucket and the columns to keep;
+        hash-partitioned by `keys` and sorted within partitions. bucket is 0 except for the edges of
+        hot sources.
+    sources: src, out_degree; hash-partitioned by src with the same partition count and sorted. One
+        row per vertex with out-edges.
     """
 
     edges: DataFrame
     sources: DataFrame
-    partitions: int
-    salted: bool
-    weighted: bool = False
-
-    def with_out_degree(self) -> DataFrame:
-        """(src, dst, out_degree) per stored edge row, plus copies when `weighted`; both sides
-        share their partitioning, so no shuffle."""
-        extra = ["copies"] if self.weighted else []
-        return self.edges.join(self.sources.select("src", "out_degree"), "src").select(
-            "src", "dst", "out_degree", *extra
-        )
+    bucket_edges: int
+    keys: list[str]
 
     def unpersist(self) -> None:
         self.edges.unpersist()
         self.sources.unpersist()
 
 
+def _per_bucket(sources: DataFrame, keys: list[str], bucket_edges: int) -> DataFrame:
+    """The rows of `sources`, once for each bucket of the source where the graph has hot sources."""
+    if "bucket" not in keys:
+        return sources
+    return sources.withColumn("bucket", F.explode(F.sequence(F.lit(0), _buckets(bucket_edges) - 1)))
+
+
+def _buckets(bucket_edges: int) -> Column:
+    return F.ceil(F.col("out_degree") / F.lit(float(bucket_edges))).cast("int")
+
+
+def _spread(edges: DataFrame, hot: DataFrame, bucket_edges: int) -> DataFrame:
+    """Adds to each edge its bucket and `copies`, the number of equal edges that the row stands for.
+
+    Edges with a line_id are dealt by its hash. Without one, equal edges would all hash alike, so those
+    of hot sources are counted first, and the count is dealt in parts of at most one bucket's size.
+    """
+    tagged = edges.join(F.broadcast(hot), "src", "left")
+    one = F.lit(1).cast("bigint").alias("copies")
+    if "line_id" in edges.columns:
+        bucket = F.coalesce(F.pmod(F.xxhash64("line_id"), "buckets").cast("int"), F.lit(0))
+        return tagged.select(*edges.columns, bucket.alias("bucket"), one)
+    size = F.lit(bucket_edges)
+    links = tagged.where("buckets is not null").groupBy(*edges.columns, "buckets").agg(F.count(F.lit(1)).alias("all"))
+    parts = links.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("all") - 1) / size))))
+    dealt = parts.select(
+        *edges.columns,
+        F.pmod(F.xxhash64("src", "dst") + F.col("part"), "buckets").cast("int").alias("bucket"),
+        F.least(size, F.col("all") - F.col("part") * size).alias("copies"),
+    )
+    return tagged.where("buckets is null").select(*edges.columns, F.lit(0).alias("bucket"), one).unionByName(dealt)
+
+
+def lay_out_graph(
+    edges: DataFrame,
+    partitions: int | None = None,
+    max_bucket_edges: int = DEFAULT_MAX_BUCKET_EDGES,
+    keep: Sequence[str] = (),
+) -> PreparedGraph:
+    """Counts and caches the out-degrees, and plans the table of edges without computing it.
+
+    Reads `edges` once for the degrees and once more when the table is computed, so that no second
+    copy of the edges is ever stored.
+    """
+    n = partitions or _shuffle_partitions(edges)
+    sources = out_degrees(edges).repartition(n, "src").sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
+    stats = sources.agg(F.max("out_degree").alias("most"), F.sum("out_degree").alias("all")).first()
+    bucket_edges = max(max_bucket_edges, (stats["all"] or 0) // HOT_SOURCES)
+    own = [c for c in ("line_id",) if c in edges.columns and c not in keep]
+    rows = edges.select("src", "dst", *keep, *own)
+    keys = ["src"]
+    if (stats["most"] or 0) > bucket_edges:
+        keys = ["src", "bucket"]
+        hot = sources.where(F.col("out_degree") > bucket_edges).select("src", _buckets(bucket_edges).alias("buckets"))
+        rows = _spread(rows, hot, bucket_edges)
+    else:
+        rows = rows.withColumn("bucket", F.lit(0))
+    placed = rows.drop(*own).repartition(n, *keys).join(_per_bucket(sources, keys, bucket_edges), keys)
+    if "copies" in placed.columns:
+        placed = placed.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")))
+    placed = placed.select("src", "dst", "out_degree", "bucket", *keep).sortWithinPartitions(*keys)
+    return PreparedGraph(placed, sources, bucket_edges, keys)
+
+
 def prepare_graph(
     edges: DataFrame,
     partitions: int | None = None,
     storage_level: StorageLevel | None = None,
     max_bucket_edges: int = DEFAULT_MAX_BUCKET_EDGES,
+    keep: Sequence[str] = (),
 ) -> PreparedGraph:
-    """Partitions edges by source, counts out-degrees, caches both tables and fills the caches.
+    """Partitions edges by source, adds out-degrees, caches the table and fills the cache.
 
-    The input is parsed once: its (src, dst) pairs are cached while the out-degrees are
-    counted with map-side partial aggregation, then partitioned by source. Sources with more
-    than `max_bucket_edges` edges are split into buckets (see the module notes).
+    Sources with more than `max_bucket_edges` edges are spread over buckets (see the module notes).
+    `keep` names further columns of `edges` to carry along.
 
     `partitions` defaults to spark.sql.shuffle.partitions, the partition count of each
     iteration's aggregation, so the iterations join without exchanges. The caller releases the
     caches with `unpersist()`.
     """
-    n = partitions or _shuffle_partitions(edges)
-    level = storage_level or StorageLevel.MEMORY_AND_DISK
-    spread = [c for c in ("line_id",) if c in edges.columns] or ["src", "dst"]
-    extra = [c for c in spread if c not in ("src", "dst")]
-    parsed = edges.select("src", "dst", *extra).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        buckets = F.greatest(
-            F.lit(1), F.ceil(F.col("out_degree") / F.lit(float(max_bucket_edges)))
-        ).cast("int")
-        sources = (
-            out_degrees(parsed)
-            .withColumn("buckets", buckets)
-            .repartition(n, "src")
-            .sortWithinPartitions("src")
-            .persist(level)
-        )
-        # One job fills the sources cache and counts the sources that need splitting.
-        stats = sources.agg(
-            F.max("buckets").alias("most"), F.count(F.when(F.col("buckets") > 1, 1)).alias("hot")
-        ).first()
-        salted = (stats["most"] or 1) > 1
-        weighted = salted and "line_id" not in extra
-        if salted:
-            hot = sources.where(F.col("buckets") > 1).select("src", "buckets")
-            if stats["hot"] <= HOT_BROADCAST_ROWS:
-                hot = F.broadcast(hot)
-            tagged = parsed.join(hot, "src", "left")
-            if weighted:
-                cold = tagged.where(F.col("buckets").isNull()).select(
-                    "src", "dst", F.lit(0).alias("bucket"), F.lit(1).cast("bigint").alias("copies")
-                )
-                links = (
-                    tagged.where(F.col("buckets").isNotNull())
-                    .groupBy("src", "dst", "buckets")
-                    .agg(F.count(F.lit(1)).alias("copies"))
-                )
-                spread_hot = links.select(
-                    "src", "dst",
-                    F.pmod(F.xxhash64("src", "dst"), F.col("buckets")).cast("int").alias("bucket"),
-                    "copies",
-                )
-                keyed = cold.unionByName(spread_hot)
-            else:
-                bucket = F.coalesce(
-                    F.pmod(F.xxhash64(*spread), F.col("buckets")).cast("int"), F.lit(0)
-                )
-                keyed = tagged.select("src", "dst", bucket.alias("bucket"))
-            keys = ["src", "bucket"]
-        else:
-            keyed = parsed.select("src", "dst", F.lit(0).alias("bucket"))
-            keys = ["src"]
-        graph_edges = keyed.repartition(n, *keys).sortWithinPartitions(*keys).persist(level)
-        graph_edges.count()
-    finally:
-        parsed.unpersist()
-    return PreparedGraph(graph_edges, sources, n, salted, weighted)
+    graph = lay_out_graph(edges, partitions, max_bucket_edges, keep)
+    graph.edges.persist(storage_level or StorageLevel.MEMORY_AND_DISK).count()
+    return graph
 
 
-def rank_step(
-    graph: PreparedGraph, ranks: DataFrame, reset: float = RESET, damping: float = DAMPING
-) -> DataFrame:
-    """One iteration: the ranks (id, rank) of the vertices that receive a contribution.
+def rank_contributions(graph: PreparedGraph, ranks: DataFrame) -> DataFrame:
+    """One row per edge of a ranked source: the columns that the graph keeps, id = dst and
+    contrib = rank(src) / out_degree(src).
 
-    Each ranked source's message rank / out_degree is computed once per source by joining the
-    ranks with the sources table (both partitioned by vertex), then sent along its edges.
+    The message rank / out_degree is computed once per source by joining the ranks with the
+    sources table (both partitioned by vertex), then sent along its edges.
     """
-    messages = ranks.join(graph.sources, ranks["id"] == graph.sources["src"]).select(
-        "src", (F.col("rank") / F.col("out_degree")).alias("message"), "buckets"
+    sent = ranks.join(graph.sources, ranks["id"] == graph.sources["src"])
+    messages = _per_bucket(sent, graph.keys, graph.bucket_edges).select(
+        *graph.keys, (F.col("rank") / F.col("out_degree")).alias("message")
     )
-    if graph.salted:
-        messages = messages.select(
-            "src", "message", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("bucket")
-        )
-        keys = ["src", "bucket"]
-    else:
-        messages = messages.select("src", "message")
-        keys = ["src"]
-    contrib = F.col("message") * F.col("copies") if graph.weighted else F.col("message")
-    contribs = graph.edges.join(messages, keys).select(
-        F.col("dst").alias("id"), contrib.alias("contrib")
+    kept = [c for c in graph.edges.columns if c not in ("src", "dst", "out_degree", "bucket")]
+    return graph.edges.join(messages, graph.keys).select(
+        *kept, F.col("dst").alias("id"), F.col("message").alias("contrib")
     )
-    return update_ranks(contribs, reset, damping)
+
+
+def rank_step(
+    graph: PreparedGraph, ranks: DataFrame, reset: float = RESET, damping: float = DAMPING
+) -> DataFrame:
+    """One iteration: the ranks (id, rank) of the vertices that receive a contribution."""
+    return update_ranks(rank_contributions(graph, ranks), reset, damping)
 
 
 def _checkpoint_dir(df: DataFrame) -> str | None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,10 +47,15 @@ def init_ranks(spark: SparkSession, folder: str) -> DataFrame:
 INIT_RANKS_SQL = f"SELECT DISTINCT src AS id, CAST(1.0 AS DOUBLE) AS rank FROM ({LONG_EDGES_SQL}) e"
 
 
-def rank_contributions(spark: SparkSession, folder: str) -> DataFrame:
-    """(line_id, id, contrib) for the first iteration: each edge sends 1.0 / outdeg(src)."""
-    edges = long_edges(spark, folder).select("line_id", "src", "dst")
-    return pr.rank_contributions(pr.with_out_degree(edges), pr.init_ranks(edges))
+def rank_contributions(
+    spark: SparkSession, folder: str, max_bucket_edges: int = pr.DEFAULT_MAX_BUCKET_EDGES
+) -> DataFrame:
+    """(line_id, id, contrib) for the first iteration: each edge sends 1.0 / outdeg(src).
+
+    The out-degrees, one row per source, stay cached while the result is in use.
+    """
+    graph = pr.lay_out_graph(long_edges(spark, folder), None, max_bucket_edges, keep=["line_id"])
+    return pr.rank_contributions(graph, graph.sources.select(F.col("src").alias("id"), F.lit(1.0).alias("rank")))
 
 
 RANK_CONTRIBUTIONS_SQL = rank_ctes_sql(LONG_EDGES_SQL, 0) + """
@@ -59,9 +65,7 @@ FROM edges e JOIN deg d ON e.src = d.src JOIN r0 ON e.src = r0.id"""
 
 def update_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """(id, rank) after summing the first iteration's contributions and damping."""
-    edges = long_edges(spark, folder).select("line_id", "src", "dst")
-    contribs = pr.rank_contributions(pr.with_out_degree(edges), pr.init_ranks(edges))
-    return pr.update_ranks(contribs)
+    return pr.update_ranks(rank_contributions(spark, folder))
 
 
 UPDATE_RANKS_SQL = rank_ctes_sql(LONG_EDGES_SQL, 1) + "SELECT id, rank FROM r1"
@@ -157,12 +161,22 @@ def approx_rank_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx.quantile_rows(ranks, "rank", [0.0, 0.25, 0.5, 0.75, 0.99, 1.0])
 
 
-def prepared_graph(spark: SparkSession, folder: str) -> DataFrame:
+def prepared_graph(
+    spark: SparkSession,
+    folder: str,
+    partitions: int | None = None,
+    storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
+    max_bucket_edges: int = pr.DEFAULT_MAX_BUCKET_EDGES,
+) -> DataFrame:
     """(src, dst, out_degree) per valid line, partitioned by source, sorted and cached.
 
-    The returned table stays cached for reuse; the caller releases it with `unpersist()`.
+    The returned table is the only one left in the cache; the caller releases it with `unpersist()`.
     """
-    return pr.prepare_graph(long_edges(spark, folder)).with_out_degree()
+    graph = pr.lay_out_graph(long_edges(spark, folder), partitions, max_bucket_edges)
+    table = graph.edges.select("src", "dst", "out_degree").persist(storage_level)
+    table.count()
+    graph.sources.unpersist()
+    return table
 
 
 PREPARED_GRAPH_SQL = f"""

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from iterlytics.operators import ranking as pr
+from iterlytics.plans import link_rank
 
 CLOSED = [(1, 2), (1, 3), (2, 3), (3, 1)]
 QUIRKS = [(1, 2), (1, 2), (1, 3), (2, 2), (2, 4), (3, 1), (5, 1), (5, 6)]
@@ -58,24 +59,22 @@ def test_split_hubs_give_the_same_ranks(spark):
     plain = as_dict(pr.link_rank(edges(spark, hub), 3))
     graph = pr.prepare_graph(edges(spark, hub), max_bucket_edges=4)
     try:
-        assert graph.salted
+        assert "bucket" in graph.keys
         split = as_dict(pr.rank_vertices(graph, 3))
     finally:
         graph.unpersist()
     assert_ranks(split, plain, tol=1e-12)
 
 
-def test_hot_copies_without_line_ids_are_collapsed_and_spread(spark):
+def test_hot_copies_without_line_ids_are_spread(spark):
     # One source holds most edges, nearly all of them copies of a single link.
     hub = [(0, 1)] * 300 + [(0, d) for d in range(2, 30)] + [(d, 0) for d in range(1, 30)] + QUIRKS
     plain = as_dict(pr.link_rank(edges(spark, hub), 3))
     graph = pr.prepare_graph(edges(spark, hub), max_bucket_edges=16)
     try:
-        assert graph.salted and graph.weighted
         rows = graph.edges.where("src = 0").collect()
-        assert len(rows) == 29
-        assert sum(r.copies for r in rows) == 328
-        assert len({r.bucket for r in rows}) > 1
+        assert len(rows) == 328 and {r.out_degree for r in rows} == {328}
+        assert len({r.bucket for r in rows if r.dst == 1}) == 19
         split = as_dict(pr.rank_vertices(graph, 3))
     finally:
         graph.unpersist()
@@ -89,7 +88,6 @@ def test_hot_sources_with_line_ids_are_spread_by_line(spark):
     plain = as_dict(pr.link_rank(e, 3))
     graph = pr.prepare_graph(e, max_bucket_edges=16)
     try:
-        assert graph.salted and not graph.weighted
         buckets = [r.bucket for r in graph.edges.where("src = 0").collect()]
         assert len(buckets) == 300 and len(set(buckets)) > 10
         split = as_dict(pr.rank_vertices(graph, 3))
@@ -119,8 +117,12 @@ def test_relabelling_permutes_ranks(spark):
 
 def test_steps_compose(spark):
     e = edges(spark, QUIRKS)
-    contribs = pr.rank_contributions(pr.with_out_degree(e), pr.init_ranks(e))
-    assert_ranks(as_dict(pr.update_ranks(contribs)), EXPECTED[("quirks", 1)])
+    graph = pr.prepare_graph(e)
+    try:
+        contribs = pr.rank_contributions(graph, pr.init_ranks(e))
+        assert_ranks(as_dict(pr.update_ranks(contribs)), EXPECTED[("quirks", 1)])
+    finally:
+        graph.unpersist()
 
 
 def test_trace_and_mass(spark):
@@ -190,7 +192,7 @@ def test_iterations_do_not_move_the_graph(spark):
 def test_prepared_graph_columns(spark):
     graph = pr.prepare_graph(edges(spark, QUIRKS), partitions=3)
     try:
-        rows = sorted(tuple(r) for r in graph.with_out_degree().collect())
+        rows = sorted(tuple(r) for r in graph.edges.select("src", "dst", "out_degree").collect())
         assert graph.edges.rdd.getNumPartitions() == 3
         assert graph.edges.is_cached
     finally:
@@ -211,3 +213,44 @@ def test_no_edges_give_no_ranks(spark):
     assert pr.link_rank_trace(e, 2).count() == 0
     mass = [tuple(r) for r in pr.rank_mass(e, 2).orderBy("iteration").collect()]
     assert mass == [(0, 0, 0.0, 0.0), (1, 0, 0.0, 0.0), (2, 0, 0.0, 0.0)]
+
+
+@pytest.mark.parametrize("line_ids", [True, False])
+def test_prepared_rows_do_not_depend_on_the_bucket_size(spark, line_ids):
+    hub = [(0, 1)] * 300 + [(0, d) for d in range(2, 30)] + [(d, 0) for d in range(1, 30)] + QUIRKS
+    e = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(hub)], "line_id bigint, src bigint, dst bigint")
+    found = []
+    for most in (16, 1_000_000):
+        graph = pr.prepare_graph(e if line_ids else e.drop("line_id"), max_bucket_edges=most)
+        found.append((graph.edges.columns, sorted(graph.edges.select("src", "dst", "out_degree").collect())))
+        tasks = graph.edges.where("src = 0").select(F.spark_partition_id()).distinct().count()
+        assert tasks > 3 if most == 16 else tasks == 1
+        graph.unpersist()
+    assert found[0] == found[1] and len(found[0][1]) == len(hub)
+
+
+def _write_hub_lines(spark, folder):
+    lines = [(i, f"7 {i % 50}") for i in range(900)] + [(900 + i, f"{i} 7") for i in range(50)]
+    table = spark.createDataFrame(lines, "line_id bigint, value string").withColumn("source_file", F.lit("a"))
+    table.withColumn("ingest_ts", F.lit("2026-01-01").cast("timestamp")).write.parquet(f"{folder}/edge_lines.parquet")
+
+
+def test_released_graph_leaves_nothing_cached(spark, workdir):
+    _write_hub_lines(spark, workdir)
+    stored = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(stored())
+    table = link_rank.prepared_graph(spark, workdir, max_bucket_edges=100)
+    assert table.is_cached and table.count() == 950
+    assert table.where("src = 7").select(F.spark_partition_id()).distinct().count() > 3
+    assert len(set(stored()) - before) == 1
+    table.unpersist(blocking=True)
+    assert set(stored()) <= before
+
+
+def test_contributions_of_a_hot_source_are_spread(spark, workdir):
+    _write_hub_lines(spark, workdir)
+    found = link_rank.rank_contributions(spark, workdir, max_bucket_edges=100)
+    hot = found.where("line_id < 900").select("contrib", F.spark_partition_id().alias("task")).collect()
+    assert len(hot) == 900 and len({r.task for r in hot}) > 3
+    assert {r.contrib for r in hot} == {1 / 901}
+    assert found.count() == 950
