@@ -28,7 +28,7 @@ _powers = {MULTIPLIER: np.ones(1, np.uint64), INVERSE: np.ones(1, np.uint64)}
 
 def _power(base: int, n: int) -> np.ndarray:
     if len(_powers[base]) < n:
-        factors = np.full(max(n, 1 << 20), base, np.uint64)
+        factors = np.full(max(n, 1 << 18), base, np.uint64)
         factors[0] = 1
         _powers[base] = np.multiply.accumulate(factors)
     return _powers[base][:n]
@@ -86,7 +86,7 @@ class Block:
         return sums[self.bounds[1:]] - sums[self.bounds[:-1]]
 
 
-def word_blocks(texts: pa.Array, keys: np.ndarray = BYTE_KEYS, block_bytes: int = 1 << 20) -> Iterator[Block]:
+def word_blocks(texts: pa.Array, keys: np.ndarray = BYTE_KEYS, block_bytes: int = 1 << 18) -> Iterator[Block]:
     """Blocks of whole rows of about `block_bytes`; a longer text is a block of its own. Null reads as empty."""
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     _, offsets, data = texts.buffers()
