@@ -13,40 +13,48 @@ Other columns are never read. An empty table gives no sequences.
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Characters with the Unicode property White_Space, at which byte-level vocabularies split.
-SPACE = "\t-\r \x85\xa0" + "".join(map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
-CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+#: How the vocabulary splits text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
-class TokenCache(dict):
-    """Ids (little-endian, 32 bits) of the chunks met so far; a chunk never merges with its neighbours."""
+#: White space too long for that pattern's lookahead; its last character goes with the word behind it.
+LONG_SPACE = regex.compile(r"((?<!\p{White_Space})\p{White_Space}{100000,}(?!\P{White_Space}))")
 
-    def __init__(self, vocabulary: str, most: int = 400_000):
-        from tokenizers import Tokenizer
 
-        self.tokenizer, self.most = Tokenizer.from_str(vocabulary), most
-        self.tokenizer.encode_special_tokens = True
+class Encoder:
+    """Byte-level BPE from a rank file: lines of a base64 token and its id."""
 
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
-        self[chunk] = ids
-        return ids
+    def __init__(self, vocabulary: bytes):
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+        self.text, self.unsplit = (
+            tiktoken.Encoding("packing", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}) for pattern in (SPLIT, "(?s).+")
+        )
 
-    def encode(self, text: str | None) -> bytes:
-        return b"".join([self[chunk] for chunk in CHUNK.findall(text or "")])
+    def __call__(self, text: str) -> list[int]:
+        if len(text) < 100_000:
+            return self.text.encode_ordinary(text)
+        parts = LONG_SPACE.split(text)
+        return [i for k, part in enumerate(parts) for i in (self.unsplit if k % 2 else self.text).encode_ordinary(part)]
+
+
+@lru_cache(maxsize=1)
+def encoder(vocabulary: bytes) -> Encoder:
+    """The same encoder for all tasks of a worker."""
+    return Encoder(vocabulary)
 
 
 class SumOfSquares:
@@ -87,23 +95,25 @@ def cut(ids: bytes, capacity: int) -> list[tuple[int, bytes]]:
 def cut_documents(docs: DataFrame, vocabulary_file: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
     """Tokenises whole texts, ends each with `end_id`, and cuts those over `capacity`: one row per piece.
 
-    `vocabulary_file` is a tokenizer in JSON; the Spark driver reads it and ships it with the tasks.
+    `vocabulary_file` is a rank file of byte-level BPE; the Spark driver reads it and ships it with the tasks.
+    Names of special tokens in a text are ordinary text.
     """
-    with open(vocabulary_file, encoding="utf-8") as f:
+    with open(vocabulary_file, "rb") as f:
         vocabulary = f.read()
     names = [field.split()[0] for field in PIECES.split(", ")]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-    end = np.array([end_id], "<u4").tobytes()
+
+    def encode(text: str | None) -> bytes:
+        return np.array([*encoder(vocabulary)(text or ""), end_id], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = TokenCache(vocabulary)
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 docs, texts = (c.slice(first, 1000).to_pylist() for c in batch.columns)
                 rows = [
                     (doc, i, start, len(ids) // 4, ids)
                     for doc, text in zip(docs, texts)
-                    for i, (start, ids) in enumerate(cut(cache.encode(text) + end, capacity))
+                    for i, (start, ids) in enumerate(cut(encode(text), capacity))
                 ]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
@@ -134,4 +144,4 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 def default_vocabulary() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

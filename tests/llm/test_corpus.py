@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from iterlytics.llm import archive, contamination, lines, near_duplicates, packing, preference, repetition, sharding, spans, toxicity
 
@@ -145,13 +146,18 @@ def test_shards_are_even_and_whole(spark, docs, none, workdir):
     assert sharding.write_shards(none, workdir + "-none").count() == 0
 
 
-def test_packing_round_trip(docs, none, texts):
-    from tokenizers import Tokenizer
+def plain_tokenizer() -> Tokenizer:
+    """The same vocabulary in the other library's format."""
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    plain.encode_special_tokens = True
+    return plain
+
 
+def test_packing_round_trip(docs, none, texts):
     vocabulary = packing.default_vocabulary()
     pieces = packing.place_pieces(packing.cut_documents(docs, vocabulary, capacity=64), capacity=64)
     rows = pieces.where("doc_id <> 4").collect()
-    plain = Tokenizer.from_file(vocabulary)
+    plain = plain_tokenizer()
     for i, t in texts:
         if i not in (None, 4):
             own = sorted((r for r in rows if r["doc_id"] == i), key=lambda r: r["piece"])
@@ -163,11 +169,15 @@ def test_packing_round_trip(docs, none, texts):
     assert packing.place_pieces(packing.cut_documents(none, vocabulary)).count() == 0
 
 
-@pytest.mark.parametrize("text", ["a  b\n\n c\t\td", "\xa0x　 y \x1c z\x85", "don't  12,5 é<|endoftext|> \n", "   ", "\r\n a\x00b"])
-def test_chunks_encode_like_the_whole_text(text):
-    with open(packing.default_vocabulary(), encoding="utf-8") as f:
-        cache = packing.TokenCache(f.read())
-    assert np.frombuffer(cache.encode(text), "<u4").tolist() == cache.tokenizer.encode(text, add_special_tokens=False).ids
+@pytest.mark.parametrize(
+    "text",
+    ["a  b\n\n c\t\td", "\xa0x　 y \x1c z\x85", "don't  12,5 é<|endoftext|> \n", "   ", "\r\n a\x00b"]
+    + ["a" + " " * 1_500_000 + "b \n", "\n" * 1_500_000, "x y" * 50_000 + " " * 100_000 + "\tz"],
+    ids=range(8),
+)
+def test_ids_equal_those_of_the_tokenizers_library(text):
+    with open(packing.default_vocabulary(), "rb") as f:
+        assert packing.encoder(f.read())(text) == plain_tokenizer().encode(text, add_special_tokens=False).ids
 
 
 def test_archives_round_trip(spark, workdir):
