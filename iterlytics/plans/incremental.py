@@ -76,10 +76,25 @@ def run_restartable_link_rank(
         graph.unpersist()
 
 
-def link_rank_restartable(spark: SparkSession, folder: str, iterations: int = 3) -> DataFrame:
-    """Three saved, resumable iterations over the numeric link graph."""
-    state = job_folder(spark, "restartable-rank")
-    return run_restartable_link_rank(long_edges(spark, folder), state, iterations)
+def edges_mark(edges: DataFrame) -> str:
+    """A folder name that changes with the edges: their number and the sum of their hashes."""
+    total = F.sum(F.xxhash64("src", "dst").cast("decimal(28,0)"))
+    n, hashes = edges.agg(F.count(F.lit(1)), total).first()
+    return f"edges={n}_{hashes or 0}"
+
+
+def link_rank_restartable(
+    spark: SparkSession, folder: str, iterations: int = 3, state: str | None = None
+) -> DataFrame:
+    """Three saved, resumable iterations over the numeric link graph.
+
+    A later call with the same `state` folder resumes after the last saved iteration. Saved ranks
+    belong to the edges they came from: changed edges start afresh. Without `state` the run keeps
+    its ranks in a new folder.
+    """
+    edges = long_edges(spark, folder)
+    state = state or job_folder(spark, "restartable-rank")
+    return run_restartable_link_rank(edges, f"{state}/{edges_mark(edges)}", iterations)
 
 
 LINK_RANK_RESTARTABLE_SQL = LINK_RANK_LONG_IDS_SQL
@@ -155,10 +170,14 @@ def arrival_batches(lines: DataFrame, days: int = 7, overlap_hours: int = 24) ->
     return batches
 
 
-def incremental_edge_load(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_edge_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Loads edge_lines batch by batch in arrival order, then loads the first batch again; the
-    edge table ends with one row per valid line."""
-    out = job_folder(spark, "incremental-load")
+    edge table ends with one row per valid line.
+
+    The tables `edges` and `quarantine` are kept under `out`, where later calls merge into them;
+    without it they go to a new folder.
+    """
+    out = out or job_folder(spark, "incremental-load")
     batches = arrival_batches(edge_lines(spark, folder))
     for name, batch in batches + batches[:1]:
         load_edge_batch(batch, f"{out}/edges", f"{out}/quarantine", name)

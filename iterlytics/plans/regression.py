@@ -143,11 +143,15 @@ LR_WEIGHT_TRACE_SQL = _FIVE_PASSES_SQL + "\n" + "\nUNION ALL\n".join(
 )
 
 
-def logistic_regression_table_job(spark: SparkSession, folder: str, passes: int = 5) -> DataFrame:
+def logistic_regression_table_job(
+    spark: SparkSession, folder: str, passes: int = 5, out: str | None = None
+) -> DataFrame:
     """Validates the delivered points, quarantines bad rows, runs five passes from the stored
-    weights and writes the final weights as a table. Returns the weights."""
+    weights and writes the final weights as a table. Returns the weights.
+
+    The tables `quarantine` and `weights` go to the new folder `out`."""
     w = stored_weights(spark, folder)
-    out = job_folder(spark, "regression-job")
+    out = out or job_folder(spark, "regression-job")
     # Copies of a point are identical, so one de-duplication serves both outputs and the
     # delivered table is read once.
     checked = lr.distinct_points(
@@ -160,7 +164,8 @@ def logistic_regression_table_job(spark: SparkSession, folder: str, passes: int
         checked.where(F.col("reason").isNotNull()).select("point_id", "reason").write.parquet(
             f"{out}/quarantine"
         )
-        final = lr.logistic_regression(checked.where(F.col("reason").isNull()), w, passes)
+        usable = checked.where(F.col("reason").isNull())
+        final = lr.logistic_regression(usable, w, passes, storage_level=StorageLevel.NONE)
     finally:
         checked.unpersist()
     lr.weights_frame(spark, final).write.parquet(f"{out}/weights")
@@ -178,7 +183,7 @@ def lr_loss_trace(spark: SparkSession, folder: str, passes: int = 5) -> DataFram
         StorageLevel.MEMORY_AND_DISK
     )
     try:
-        trace = [w] + lr.fit_trace(points, w, passes)
+        trace = [w] + lr.fit_trace(points, w, passes, storage_level=StorageLevel.NONE)
         rows = []
         for p, weights in enumerate(trace):
             r = lr.summed_loss(points, weights).first()
@@ -207,7 +212,7 @@ def lr_training_errors(spark: SparkSession, folder: str, passes: int = 5) -> Dat
         StorageLevel.MEMORY_AND_DISK
     )
     try:
-        trace = [w] + lr.fit_trace(points, w, passes)
+        trace = [w] + lr.fit_trace(points, w, passes, storage_level=StorageLevel.NONE)
         rows = [tuple(r) for r in lr.class_errors(points, trace).collect()]
     finally:
         points.unpersist()
