@@ -28,13 +28,17 @@ REPORT = (
 
 @dataclass(frozen=True)
 class Rules:
-    """Limits a document must meet. Repeats shorter than `min_repeat` words count as ordinary phrases."""
+    """Limits a document must meet. Repeats shorter than `min_repeat` words count as ordinary phrases.
+
+    Words in long repeats are also in repeated windows, so `max_covered` lies well below `max_repeated_windows`.
+    A passage that stands twice covers twice its length, so `max_longest` lies below half of `max_covered`.
+    """
 
     min_words: int = 50
     max_repeated_windows: float = 0.5
     min_repeat: int = 8
-    max_covered: float = 0.6
-    max_longest: float = 0.4
+    max_covered: float = 0.25
+    max_longest: float = 0.1
 
 
 def suffix_array(words: np.ndarray, end: np.ndarray) -> np.ndarray:

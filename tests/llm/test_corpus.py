@@ -65,6 +65,20 @@ def test_longest_repeat_is_exact():
     assert repetition._measured(pa.array([text, None]), rules)["longest_repeat"].tolist() == [30, 0]
 
 
+@pytest.mark.parametrize("passages, length, fails", [(4, 8, "covered"), (1, 24, "longest"), (1, 16, None)])
+def test_each_limit_on_long_repeats_rejects_alone(passages, length, fails):
+    """Made-up texts of 200 words that pass the basic rules; some passages stand twice."""
+    rules, n = repetition.Rules(), 200
+    twice = [[f"p{k}-{i}" for i in range(length)] for k in range(passages)]
+    rest = [f"r{i}" for i in range(n - 2 * passages * length)]
+    text = " ".join(x for k, p in enumerate(twice * 2) for x in [*p, rest.pop()]) + " " + " ".join(rest)
+    got = {k: v[0] for k, v in repetition._measured(pa.array([text]), rules).items()}
+    assert got["n_words"] == n and not got["base_failed"]
+    assert (got["n_covered"] > rules.max_covered * n) == (fails == "covered")
+    assert (got["longest_repeat"] > rules.max_longest * n) == (fails == "longest")
+    assert got["kept"] == (fails is None)
+
+
 def test_spans_match_plain_search(docs, none, texts):
     first, expected = {}, {}
     for i, t in sorted({x for x in texts if x[0] is not None}, key=lambda x: x[0]):
