@@ -1,7 +1,7 @@
 """The corpus pipeline: from raw documents to packed training sequences, one operator per stage.
 
 Each stage takes (spark, docs, folder) and returns the next stage's documents; the last returns the
-pieces of the packed sequences. `run` stores every stage's result, so a lost executor repeats one
+pieces of the packed sequences with their token ids, which `packing.sequences` joins. `run` stores every stage's result, so a lost executor repeats one
 stage at most.
 """
 
@@ -40,8 +40,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Packs the documents into sequences of 1024 tokens."""
-    pieces = packing.cut_documents(docs, packing.default_vocabulary())
-    return packing.place_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    packed = packing.place_pieces(packing.cut_documents(docs, packing.default_vocabulary()))
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -52,8 +52,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Packs all documents into sequences of 1024 tokens and reports each piece's place."""
-    pieces = packing.cut_documents(read_table(spark, folder, "documents"), packing.default_vocabulary())
-    return packing.place_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    packed = packing.place_pieces(packing.cut_documents(read_table(spark, folder, "documents"), packing.default_vocabulary()))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
