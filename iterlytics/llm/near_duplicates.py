@@ -44,6 +44,7 @@ class Forest:
     likeness: float = 0.65
 
 
+NEAR = "a long, b long, likeness double, doc_id long, sketch binary, tree int, prefix binary"
 SIGNATURES = "doc_id long, n_shingles long, set_key long, set_check long, minima binary, sketch binary"
 
 
@@ -89,7 +90,11 @@ def signatures(docs: DataFrame, forest: Forest) -> DataFrame:
 
 
 def candidates(classes: DataFrame, forest: Forest) -> DataFrame:
-    """a < b and likeness: classes that stand near each other in a tree and whose minima look alike."""
+    """a < b and likeness: classes that stand near each other in a tree and whose minima look alike.
+
+    Tasks compare the rows of their own range. They also hand on their first and last rows, which one task
+    then compares in the same order, so that neighbours meet however the ranges are cut.
+    """
     width = 4 * forest.depth
     trees = F.posexplode(F.array(*(F.substring("minima", 1 + t * width, width) for t in range(forest.trees)))).alias("tree", "prefix")
     planted = classes.select("doc_id", "sketch", trees)
@@ -97,15 +102,14 @@ def candidates(classes: DataFrame, forest: Forest) -> DataFrame:
     ordered = planted.repartitionByRange(count, "tree", "prefix", "doc_id").sortWithinPartitions("tree", "prefix", "doc_id")
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail = None
+        tail, seen = None, 0
         for batch in batches:
             if not batch.num_rows:
                 continue
-            ids, tree = batch.column(0).to_numpy(), batch.column(2).to_numpy()
-            looks = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(len(ids), -1)
-            prefix = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint32).reshape(len(ids), -1)[:, : forest.least_prefix]
-            if tail:
-                ids, tree, looks, prefix = (np.concatenate(x) for x in zip(tail, (ids, tree, looks, prefix)))
+            rows = pa.concat_batches([tail, batch]) if tail else batch
+            ids, tree = rows.column(0).to_numpy(), rows.column(2).to_numpy()
+            looks = np.frombuffer(b"".join(rows.column(1).to_pylist()), np.uint8).reshape(len(ids), -1)
+            prefix = np.frombuffer(b"".join(rows.column(3).to_pylist()), np.uint32).reshape(len(ids), -1)[:, : forest.least_prefix]
             fresh = len(ids) - batch.num_rows
             for step in range(1, forest.neighbours + 1):
                 b = np.arange(max(fresh, step), len(ids))
@@ -113,10 +117,23 @@ def candidates(classes: DataFrame, forest: Forest) -> DataFrame:
                 alike = (looks[b] == looks[b - step]).mean(axis=1)
                 b, alike = b[alike >= forest.likeness], alike[alike >= forest.likeness]
                 x, y = ids[b], ids[b - step]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y)), pa.array(alike)], ["a", "b", "likeness"])
-            tail = tuple(x[-forest.neighbours :] for x in (ids, tree, looks, prefix))
-
-    return ordered.mapInArrow(near, "a long, b long, likeness double").groupBy("a", "b").agg(F.first("likeness").alias("likeness"))
+                yield output([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y)), pa.array(alike)], [pa.nulls(len(b), t) for t in rows.schema.types])
+            yield edge(batch.slice(0, max(forest.neighbours - seen, 0)))
+            seen += batch.num_rows
+            tail = rows.slice(max(len(ids) - forest.neighbours, 0))
+        if seen > forest.neighbours:
+            yield edge(tail.slice(max(2 * forest.neighbours - seen, 0)))
+
+    def edge(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return output([pa.nulls(len(rows), t) for t in (pa.int64(), pa.int64(), pa.float64())], rows.columns)
+
+    def output(pair: list[pa.Array], row: list[pa.Array]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*pair, *row], [f.split()[0] for f in NEAR.split(", ")])
+
+    inside = stored(ordered.mapInArrow(near, NEAR), "neighbours")
+    edges = inside.where("a is null").select(*ordered.columns).repartition(1).sortWithinPartitions("tree", "prefix", "doc_id")
+    pairs = inside.union(edges.mapInArrow(near, NEAR)).where("a is not null")
+    return pairs.groupBy("a", "b").agg(F.first("likeness").alias("likeness"))
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
