@@ -10,7 +10,8 @@ Tasks drop repeats within their own batch before the exchange, so a passage that
 corpus reaches the next stage once per batch.
 
 Null and empty texts have no words. Documents without an id are left whole and are no one's source.
-Rows with the same id are one document: equal words at the same position do not repeat each other.
+Rows with the same id and text are one document: equal words at the same position do not repeat each
+other. Different texts with the same id are documents of their own, told apart by a hash of the text.
 Other columns are never read, whatever their names.
 """
 
@@ -28,8 +29,8 @@ from iterlytics.llm.storage import stored
 from iterlytics.llm.words import SpanHasher, word_blocks
 
 EDGE, ANCHOR = 20, 8
-PATHS = "part int, docs binary, starts binary, counts binary, edges binary"
-SPANS = "doc_id long, start long, n long"
+PATHS = "part int, docs binary, digests binary, starts binary, counts binary, edges binary"
+SPANS = "doc_id long, digest long, start long, n long"
 
 
 def _anchors(words: np.ndarray) -> np.ndarray:
@@ -43,13 +44,13 @@ def _anchors(words: np.ndarray) -> np.ndarray:
     return least
 
 
-def _repeats(edges: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Marks edges that stand earlier too; the arrays are sorted by document and start."""
+def _repeats(edges: np.ndarray, *place: np.ndarray) -> np.ndarray:
+    """Marks edges that stand earlier too; the arrays are sorted by `place` (document, digest and start)."""
     order = np.argsort(edges, kind="stable")
     same = np.concatenate([[False], edges[order][1:] == edges[order][:-1]])[: len(order)]
     first = order[np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
     marked = np.zeros(len(edges), bool)
-    marked[order] = (doc[first] != doc[order]) | (start[first] != start[order])
+    marked[order] = np.any([x[first] != x[order] for x in place], axis=0)
     return marked
 
 
@@ -67,57 +68,57 @@ def _paths(docs: DataFrame, parts: int) -> DataFrame:
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.sort_by("doc_id")
-            ids = batch.column(0).to_numpy()
-            for block in word_blocks(batch.column(1), block_bytes=3 << 19):
+            batch = batch.sort_by([("doc_id", "ascending"), ("digest", "ascending")])
+            ids, digests = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            for block in word_blocks(batch.column(2), block_bytes=3 << 19):
                 bounds = block.word_bounds
                 at = np.flatnonzero(np.arange(len(block.row)) + EDGE <= bounds[block.row + 1])
                 if not len(at):
                     continue
                 row, anchor = block.row[at], _anchors(block.hashes)[at]
-                doc, start = ids[block.first + row], at - bounds[row]
+                doc, digest, start = ids[block.first + row], digests[block.first + row], at - bounds[row]
                 edges = SpanHasher(block.hashes)(at, at + EDGE)
-                known = _repeats(edges, doc, start)
+                known = _repeats(edges, doc, digest, start)
                 part = (anchor % np.uint64(parts)).astype(np.int32)
                 order = np.argsort(part, kind="stable")
-                part, doc, start, edges, known, row = (x[order] for x in (part, doc, start, edges, known, row))
+                part, doc, digest, start, edges, known, row = (x[order] for x in (part, doc, digest, start, edges, known, row))
                 runs = _run_starts(part, row, start - np.arange(len(start)), known)
                 counts = np.diff(np.append(runs, len(part))) * np.where(known[runs], -1, 1)
                 cuts = _run_starts(part[runs])
                 rows = []
                 for a, b in zip(cuts, np.append(cuts[1:], len(runs))):
                     inside = slice(runs[a], runs[b] if b < len(runs) else len(part))
-                    columns = (doc[runs[a:b]], start[runs[a:b]].astype(np.int32), counts[a:b].astype(np.int32), edges[inside][~known[inside]])
+                    columns = (doc[runs[a:b]], digest[runs[a:b]], start[runs[a:b]].astype(np.int32), counts[a:b].astype(np.int32), edges[inside][~known[inside]])
                     rows.append((int(part[runs[a]]), *(c.tobytes() for c in columns)))
                 names = [f.split()[0] for f in PATHS.split(", ")]
-                types = [pa.int32(), *[pa.binary()] * 4]
+                types = [pa.int32(), *[pa.binary()] * 5]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(emit, PATHS)
+    return docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("digest"), "text").mapInArrow(emit, PATHS)
 
 
 def _resolve(paths: pd.DataFrame) -> pd.DataFrame:
     """Spans of repeated edges among all paths of a part."""
-    doc, start, count, edges = (
-        np.frombuffer(b"".join(paths[c]), t) for c, t in (("docs", np.int64), ("starts", np.int32), ("counts", np.int32), ("edges", np.uint64))
-    )
+    columns = (("docs", np.int64), ("digests", np.int64), ("starts", np.int32), ("counts", np.int32), ("edges", np.uint64))
+    doc, digest, start, count, edges = (np.frombuffer(b"".join(paths[c]), t) for c, t in columns)
     sent = count > 0
-    spans = [np.stack([doc[~sent], start[~sent], -count[~sent]])]
-    doc, start, count = doc[sent], start[sent], count[sent]
+    spans = [np.stack([doc[~sent], digest[~sent], start[~sent], -count[~sent]])]
+    doc, digest, start, count = doc[sent], digest[sent], start[sent], count[sent]
     offset = np.cumsum(count) - count
-    order = np.lexsort((start, doc))
-    doc, start, count, offset = doc[order], start[order].astype(np.int64), count[order], offset[order]
+    order = np.lexsort((start, digest, doc))
+    doc, digest, start, count, offset = doc[order], digest[order], start[order].astype(np.int64), count[order], offset[order]
     within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    edges, doc, start = edges[np.repeat(offset, count) + within], np.repeat(doc, count), np.repeat(start, count) + within
-    again = _repeats(edges, doc, start)
-    doc, start = doc[again], start[again]
-    runs = _run_starts(doc, start - np.arange(len(start)))
-    spans.append(np.stack([doc[runs], start[runs], np.diff(np.append(runs, len(doc)))]))
-    return pd.DataFrame(np.concatenate(spans, axis=1).T, columns=["doc_id", "start", "n"])
+    edges, start = edges[np.repeat(offset, count) + within], np.repeat(start, count) + within
+    doc, digest = np.repeat(doc, count), np.repeat(digest, count)
+    again = _repeats(edges, doc, digest, start)
+    doc, digest, start = doc[again], digest[again], start[again]
+    runs = _run_starts(doc, digest, start - np.arange(len(start)))
+    spans.append(np.stack([doc[runs], digest[runs], start[runs], np.diff(np.append(runs, len(doc)))]))
+    return pd.DataFrame(np.concatenate(spans, axis=1).T, columns=["doc_id", "digest", "start", "n"])
 
 
 def repeated_spans(docs: DataFrame, part_bytes: int = 10 << 20) -> DataFrame:
-    """doc_id, start and n: the edges from word `start` to `start + n - 1` stand earlier too.
+    """doc_id, digest (a hash of the text), start and n: the edges from word `start` to `start + n - 1` stand earlier too.
 
     Edges are dealt to parts of about `part_bytes` of text, each of which one task holds in memory.
     """
@@ -127,8 +128,10 @@ def repeated_spans(docs: DataFrame, part_bytes: int = 10 << 20) -> DataFrame:
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, n_words, n_removed, and text: the words that are left, joined by single spaces."""
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts"))
-    marked = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(stored(spans, "repeated-spans").hint("merge"), "doc_id", "left")
+    key = ["doc_id", "digest"]
+    spans = repeated_spans(docs).groupBy(*key).agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("digest"), F.col("text").cast("binary").alias("text"))
+    marked = texts.join(stored(spans, "repeated-spans").hint("merge"), key, "left").drop("digest")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
