@@ -223,7 +223,7 @@ class LineIndex:
     def drop_repeated(self, docs: DataFrame) -> DataFrame:
         """`docs` without the repeated lines, which stay only in the largest doc_id that holds them."""
         marked, name = self.mark(docs)
-        return rewrite(marked, name).select(*docs.columns)
+        return rewrite(marked, name, self.least_chars).select(*docs.columns)
 
 
 def rewrite(marked: DataFrame, name: str, least_chars: int = 40) -> DataFrame:
