@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from iterlytics.llm import archive, contamination, lines, near_duplicates, packing, preference, repetition, sharding, spans, toxicity
+from iterlytics.llm import archive, contamination, lines, near_duplicates, packing, preference, repetition, sharding, spans, toxicity, vector_codes
 from iterlytics.plans.tables import job_folder
 from iterlytics.sources.lines import read_table
 
@@ -92,3 +94,12 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").where(_fold(5) != 0)
     scored = toxicity.score_toxicity(read_table(spark, folder, "documents"), labels.select("doc_id", F.col("toxic").alias("label")))
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes all embeddings in eight parts, with each one's error, its label's error and a checksum of the codebooks."""
+    codes, books = vector_codes.code_vectors(read_table(spark, folder, "embeddings"))
+    digest = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return vector_codes.with_label_error(codes).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
