@@ -7,7 +7,8 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from iterlytics.llm import archive, contamination, lines, near_duplicates, packing, preference, repetition, sharding, spans, toxicity, vector_codes
+from iterlytics.llm import archive, contamination, lines, near_duplicates, packing, preference, repetition, sharding, spans, token_counts, toxicity, vector_codes
+from iterlytics.llm.encoding import default_vocabulary
 from iterlytics.plans.tables import job_folder
 from iterlytics.sources.lines import read_table
 
@@ -54,7 +55,7 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Packs all documents into sequences of 1024 tokens and reports each piece's place."""
-    packed = packing.place_pieces(packing.cut_documents(read_table(spark, folder, "documents"), packing.default_vocabulary()))
+    packed = packing.place_pieces(packing.cut_documents(read_table(spark, folder, "documents"), default_vocabulary()))
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
@@ -103,3 +104,9 @@ def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
     return vector_codes.with_label_error(codes).select(
         "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
     )
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts the tokens of every document and marks those over 512."""
+    counts = token_counts.count_tokens(read_table(spark, folder, "documents"), default_vocabulary())
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)

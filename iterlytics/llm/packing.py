@@ -13,48 +13,17 @@ Other columns are never read. An empty table gives no sequences.
 
 from __future__ import annotations
 
-import base64
-import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: How the vocabulary splits text before it merges bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PIECES = "doc_id long, piece int, start long, length long, ids binary"
-
-
-#: White space too long for that pattern's lookahead; its last character goes with the word behind it.
-LONG_SPACE = regex.compile(r"((?<!\p{White_Space})\p{White_Space}{100000,}(?!\P{White_Space}))")
-
-
-class Encoder:
-    """Byte-level BPE from a rank file: lines of a base64 token and its id."""
-
-    def __init__(self, vocabulary: bytes):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-        self.text, self.unsplit = (
-            tiktoken.Encoding("packing", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}) for pattern in (SPLIT, "(?s).+")
-        )
+from iterlytics.llm.encoding import encoder
 
-    def __call__(self, text: str) -> list[int]:
-        if len(text) < 100_000:
-            return self.text.encode_ordinary(text)
-        parts = LONG_SPACE.split(text)
-        return [i for k, part in enumerate(parts) for i in (self.unsplit if k % 2 else self.text).encode_ordinary(part)]
-
-
-@lru_cache(maxsize=1)
-def encoder(vocabulary: bytes) -> Encoder:
-    """The same encoder for all tasks of a worker."""
-    return Encoder(vocabulary)
+PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
 class SumOfSquares:
@@ -96,7 +65,7 @@ def cut_documents(docs: DataFrame, vocabulary_file: str, capacity: int = 1024, e
     """Tokenises whole texts, ends each with `end_id`, and cuts those over `capacity`: one row per piece.
 
     `vocabulary_file` is a rank file of byte-level BPE; the Spark driver reads it and ships it with the tasks.
-    Names of special tokens in a text are ordinary text.
+    The end-of-text marker inside a text is the vocabulary's own token for it.
     """
     with open(vocabulary_file, "rb") as f:
         vocabulary = f.read()
@@ -140,8 +109,3 @@ def sequences(packed: DataFrame) -> DataFrame:
     """sequence_id and its token ids, the pieces joined in order of their offsets."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "ids")))
     return packed.groupBy("sequence_id").agg(F.aggregate(pieces, F.lit(b""), lambda ids, p: F.concat(ids, p["ids"])).alias("ids"))
-
-
-def default_vocabulary() -> str:
-    """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from iterlytics.llm import archive, contamination, lines, near_duplicates, packing, preference, repetition, sharding, spans, toxicity
+from iterlytics.llm import archive, contamination, encoding, lines, near_duplicates, packing, preference, repetition, sharding, spans, toxicity
 
 SCHEMA = "doc_id long, text string, shard string, dropped_lines int"
 LINE = "This long line stands in very many of the documents"
@@ -162,13 +162,11 @@ def test_shards_are_even_and_whole(spark, docs, none, workdir):
 
 def plain_tokenizer() -> Tokenizer:
     """The same vocabulary in the other library's format."""
-    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
-    return plain
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_packing_round_trip(docs, none, texts):
-    vocabulary = packing.default_vocabulary()
+    vocabulary = encoding.default_vocabulary()
     pieces = packing.place_pieces(packing.cut_documents(docs, vocabulary, capacity=64), capacity=64)
     rows = pieces.where("doc_id <> 4").collect()
     plain = plain_tokenizer()
@@ -185,13 +183,13 @@ def test_packing_round_trip(docs, none, texts):
 
 @pytest.mark.parametrize(
     "text",
-    ["a  b\n\n c\t\td", "\xa0x　 y \x1c z\x85", "don't  12,5 é<|endoftext|> \n", "   ", "\r\n a\x00b"]
+    ["a  b\n\n c\t\td", "\xa0x　 y \x1c z\x85", "don't  12,5 é  <|endoftext|> \n<|endoftext|><|endof", "   ", "\r\n a\x00b"]
     + ["a" + " " * 1_500_000 + "b \n", "\n" * 1_500_000, "x y" * 50_000 + " " * 100_000 + "\tz"],
     ids=range(8),
 )
 def test_ids_equal_those_of_the_tokenizers_library(text):
-    with open(packing.default_vocabulary(), "rb") as f:
-        assert packing.encoder(f.read())(text) == plain_tokenizer().encode(text, add_special_tokens=False).ids
+    with open(encoding.default_vocabulary(), "rb") as f:
+        assert encoding.encoder(f.read())(text) == plain_tokenizer().encode(text, add_special_tokens=False).ids
 
 
 def test_archives_round_trip(spark, workdir):

@@ -7,15 +7,15 @@ import zlib
 import numpy as np
 
 import corpus_pipeline
-from iterlytics.llm import packing
+from iterlytics.llm import encoding, packing
 
 
 def test_packed_result_holds_the_training_sequences(spark):
     texts = {i: f"text {i} " * (1 + 300 * i) for i in range(6)}
     packed = corpus_pipeline.pack(spark, spark.createDataFrame(list(texts.items()), "doc_id long, text string"), "")
     sequences = {r["sequence_id"]: np.frombuffer(r["ids"], "<u4") for r in packing.sequences(packed).collect()}
-    with open(packing.default_vocabulary(), "rb") as f:
-        encode = packing.encoder(f.read())
+    with open(encoding.default_vocabulary(), "rb") as f:
+        encode = encoding.encoder(f.read())
     found = {i: [] for i in texts}
     for r in sorted(packed.collect(), key=lambda r: (r["doc_id"], r["piece"])):
         ids = sequences[r["sequence_id"]][r["offset"] : r["offset"] + r["length"]]
