@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from iterlytics.llm import contamination, lines, near_duplicates, packing, repetition
+from iterlytics.llm.encoding import default_vocabulary
 from iterlytics.llm.storage import stored
 from iterlytics.plans.tables import job_folder
 from iterlytics.sources.lines import read_table
@@ -40,7 +41,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Packs the documents into sequences of 1024 tokens."""
-    packed = packing.place_pieces(packing.cut_documents(docs, packing.default_vocabulary()))
+    packed = packing.place_pieces(packing.cut_documents(docs, default_vocabulary()))
     return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
