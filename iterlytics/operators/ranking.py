@@ -165,23 +165,29 @@ def prepare_graph(
     return graph
 
 
-def rank_contributions(graph: PreparedGraph, ranks: DataFrame) -> DataFrame:
-    """One row per edge of a ranked source: the columns that the graph keeps, id = dst and
-    contrib = rank(src) / out_degree(src).
+def send_along_edges(graph: PreparedGraph, vertices: DataFrame, values: Sequence[str]) -> DataFrame:
+    """One row per edge whose source is in `vertices`: the columns that the graph keeps, id = dst and each
+    of `values` divided by the source's out-degree.
 
-    The message rank / out_degree is computed once per source by joining the ranks with the
-    sources table (both partitioned by vertex), then sent along its edges.
+    The quotients are computed once per source by joining `vertices` with the sources table (both
+    partitioned by vertex), then sent along its edges.
     """
-    sent = ranks.join(graph.sources, ranks["id"] == graph.sources["src"])
+    sent = vertices.join(graph.sources, vertices["id"] == graph.sources["src"])
     messages = _per_bucket(sent, graph.keys, graph.bucket_edges).select(
-        *graph.keys, (F.col("rank") / F.col("out_degree")).alias("message")
+        *graph.keys, *((F.col(v) / F.col("out_degree")).alias(f"sent_{v}") for v in values)
     )
     kept = [c for c in graph.edges.columns if c not in ("src", "dst", "out_degree", "bucket")]
     return graph.edges.join(messages, graph.keys).select(
-        *kept, F.col("dst").alias("id"), F.col("message").alias("contrib")
+        *kept, F.col("dst").alias("id"), *(F.col(f"sent_{v}").alias(v) for v in values)
     )
 
 
+def rank_contributions(graph: PreparedGraph, ranks: DataFrame) -> DataFrame:
+    """One row per edge of a ranked source: the columns that the graph keeps, id = dst and
+    contrib = rank(src) / out_degree(src)."""
+    return send_along_edges(graph, ranks, ["rank"]).withColumnRenamed("rank", "contrib")
+
+
 def rank_step(
     graph: PreparedGraph, ranks: DataFrame, reset: float = RESET, damping: float = DAMPING
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from iterlytics.functions.edges import parsed_long_edges_sql, parsed_string_edges_sql
-from iterlytics.operators import approx, graph as graph_ops, ranking as pr
+from iterlytics.operators import approx, graph as graph_ops, ranking as pr, settled
 from iterlytics.operators.parse import parse_edges
 from iterlytics.plans.tables import edge_lines, long_edges, url_edges
 from iterlytics.sources.lines import read_table
@@ -52,9 +52,10 @@ def rank_contributions(
 ) -> DataFrame:
     """(line_id, id, contrib) for the first iteration: each edge sends 1.0 / outdeg(src).
 
-    The out-degrees, one row per source, stay cached while the result is in use.
+    The result is lazy and leaves nothing in the cache.
     """
     graph = pr.lay_out_graph(long_edges(spark, folder), None, max_bucket_edges, keep=["line_id"])
+    graph.sources.unpersist()
     return pr.rank_contributions(graph, graph.sources.select(F.col("src").alias("id"), F.lit(1.0).alias("rank")))
 
 
@@ -185,6 +186,14 @@ SELECT e.src, e.dst, d.out_degree FROM e JOIN (SELECT src, count(*) AS out_degre
 ON e.src = d.src"""
 
 
+def link_rank_converged(spark: SparkSession, folder: str, tolerance: float = 5e-4) -> DataFrame:
+    """(id, rank) of the numeric link graph once the ranks have settled, each within `tolerance`.
+
+    Only pages on a cycle of links, or reachable from one, still hold a rank then.
+    """
+    return settled.settled_ranks(long_edges(spark, folder), tolerance)
+
+
 def link_rank_long_run(spark: SparkSession, folder: str, iterations: int = 30) -> DataFrame:
     """(id, rank) after thirty iterations over the numeric link graph.
 

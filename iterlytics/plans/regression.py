@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from iterlytics.operators import logistic as lr
+from iterlytics.operators.evaluation import binary_report
 from iterlytics.plans.tables import job_folder
 from iterlytics.sources.generators import gaussian_points as generate_gaussian
 from iterlytics.sources.generators import uniform_weights
@@ -37,14 +40,18 @@ def labelled_point_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Shared DuckDB definitions: the weight vector w, its length D and the usable points.
-_POINTS_SQL = """
+def _points_sql(name: str) -> str:
+    return f"""
 WITH w0 AS (SELECT list(weight ORDER BY dim) AS w, count(*) AS d FROM start_weights),
-pts AS (
+{name} AS (
   SELECT DISTINCT point_id, features, label, recorded_at FROM labelled_points
   WHERE label IN (-1.0, 1.0) AND features IS NOT NULL AND len(features) = (SELECT d FROM w0)
     AND NOT list_bool_or(list_transform(features, lambda x: coalesce(isnan(x) OR isinf(x), true)))
 )"""
 
+
+_POINTS_SQL = _points_sql("pts")
+
 LABELLED_POINT_VALIDATION_SQL = _POINTS_SQL + "\nSELECT point_id, features, label, recorded_at FROM pts"
 
 
@@ -286,3 +293,53 @@ def logistic_regression_generated_job(
     start = uniform_weights(spark, dims, seed)
     final = lr.logistic_regression(points, start, passes)
     return lr.weights_frame(spark, final)
+
+
+def lr_holdout_evaluation_job(
+    spark: SparkSession,
+    folder: str,
+    cutoff: dt.datetime = dt.datetime(2026, 3, 25, tzinfo=dt.timezone.utc),
+    passes: int = 5,
+    out: str | None = None,
+) -> DataFrame:
+    """Trains on the points recorded before `cutoff`, scores the others and reports one row of results.
+
+    The row holds train_points and the columns of `binary_report`. The new folder `out` gets the table
+    `scores`: point_id, label, score and predicted label of each held-out point.
+    """
+    w = stored_weights(spark, folder)
+    out = out or job_folder(spark, "holdout-job")
+    older = F.col("recorded_at") < F.lit(cutoff)
+    usable = _usable(spark, folder, len(w)).select("point_id", "features", "label", older.alias("older")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train = usable.where("older")
+        final = lr.logistic_regression(train, w, passes, storage_level=StorageLevel.NONE)
+        scored = lr.point_margins(usable.where("not older"), final).select("point_id", "label", F.col("margin").alias("score"))
+        scored.withColumn("predicted", F.when(F.col("score") > 0, 1.0).otherwise(-1.0)).write.parquet(f"{out}/scores")
+        trained = train.count()
+    finally:
+        usable.unpersist()
+    report = binary_report(spark.read.parquet(f"{out}/scores"))
+    return report.select(F.lit(trained).cast("bigint").alias("train_points"), *report.columns)
+
+
+LR_HOLDOUT_EVALUATION_JOB_SQL = (
+    _points_sql("usable")
+    + ", pts AS (SELECT * FROM usable WHERE recorded_at < TIMESTAMPTZ '2026-03-25 00:00:00+00')"
+    + "".join(_pass_sql(k) for k in range(1, 6))
+    + """,
+held AS (SELECT label > 0 AS good, list_dot_product(features, (SELECT w FROM w5)) AS score
+         FROM usable WHERE recorded_at >= TIMESTAMPTZ '2026-03-25 00:00:00+00'),
+placed AS (SELECT good, score,
+  count(*) FILTER (WHERE NOT good) OVER (ORDER BY score RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS upto,
+  count(*) FILTER (WHERE NOT good) OVER (PARTITION BY score) AS same FROM held)
+SELECT (SELECT count(*) FROM pts) AS train_points, count(*) AS test_points,
+  count(*) FILTER (WHERE good AND score > 0) AS true_positives,
+  count(*) FILTER (WHERE NOT good AND score > 0) AS false_positives,
+  count(*) FILTER (WHERE NOT good AND score <= 0) AS true_negatives,
+  count(*) FILTER (WHERE good AND score <= 0) AS false_negatives,
+  CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE good = (score > 0)) / count(*) END AS accuracy,
+  sum(upto - same / 2) FILTER (WHERE good)
+    / nullif(count(*) FILTER (WHERE good) * count(*) FILTER (WHERE NOT good), 0) AS auc
+FROM placed"""
+)

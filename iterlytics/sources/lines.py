@@ -20,10 +20,10 @@ def read_edge_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files under `path` as one row per line: file, value.
+    """All text files under `path`, sub-folders included, as one row per line: file, value.
 
-    Spark's text reader keeps each line verbatim apart from its line terminator.
+    A line ends at LF, CR LF or CR. Spark's text reader keeps it verbatim apart from that ending.
     """
-    return spark.read.text(path).select(
+    return spark.read.option("recursiveFileLookup", True).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("value")
     )
