@@ -15,7 +15,9 @@ from iterlytics.functions.geometry import in_closed_square, in_unit_circle
 from iterlytics.operators.logistic import reject_reason
 from iterlytics.operators.parse import classify_edge_lines
 from iterlytics.operators.quality import delay_minutes, is_late
-from iterlytics.streaming.sinks import read_epochs, start_batches, write_epoch
+from iterlytics.operators.ranking import link_rank
+from iterlytics.plans.storage import exists
+from iterlytics.streaming.sinks import read_epochs, read_last_epoch, start_batches, write_epoch
 
 LONG_EDGE_SCHEMA = "line_id bigint, src bigint, dst bigint, event_time timestamp, arrived_at timestamp"
 STRING_EDGE_SCHEMA = "line_id bigint, src string, dst string, event_time timestamp"
@@ -34,21 +36,25 @@ def ingest_edges(
 
     Late lines are kept: validity does not depend on time, so there is no watermark.
     """
-    keep = ["line_id", "src", "dst", "event_time"] + (["arrived_at"] if id_type == "long" else [])
-
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        classified = classify_edge_lines(batch, id_type).persist()
-        try:
-            write_epoch(classified.where("valid").select(*keep), edge_path, epoch_id)
-            write_epoch(
-                classified.where(~F.col("valid")).select("line_id", "value"), quarantine_path, epoch_id
-            )
-        finally:
-            classified.unpersist()
+        _store_lines(batch, epoch_id, edge_path, quarantine_path, id_type)
 
     return start_batches(lines, handle, checkpoint_path, available_now)
 
 
+def _store_lines(batch: DataFrame, epoch_id: int, edge_path: str, quarantine_path: str, id_type: str) -> bool:
+    """Writes one micro-batch's edges and unreadable lines; whether it held any edge."""
+    keep = ["line_id", "src", "dst", "event_time"] + (["arrived_at"] if id_type == "long" else [])
+    classified = classify_edge_lines(batch, id_type).persist()
+    try:
+        edges = classified.where("valid").select(*keep)
+        write_epoch(edges, edge_path, epoch_id)
+        write_epoch(classified.where(~F.col("valid")).select("line_id", "value"), quarantine_path, epoch_id)
+        return not edges.isEmpty()
+    finally:
+        classified.unpersist()
+
+
 def read_edges(spark: SparkSession, edge_path: str, id_type: str = "long") -> DataFrame:
     schema = LONG_EDGE_SCHEMA if id_type == "long" else STRING_EDGE_SCHEMA
     return read_epochs(spark, edge_path, schema).drop("epoch")
@@ -58,6 +64,35 @@ def read_line_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame
     return read_epochs(spark, quarantine_path, LINE_QUARANTINE_SCHEMA).drop("epoch")
 
 
+def refresh_link_ranks(
+    lines: DataFrame,
+    edge_path: str,
+    quarantine_path: str,
+    ranks_path: str,
+    checkpoint_path: str,
+    iterations: int = 3,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Ingests link lines as `ingest_edges` does, and after each micro-batch ranks all edges stored so far.
+
+    Every micro-batch publishes a complete version of the ranks in a folder of its own, so readers see
+    the last one until the next is whole. A stop between loading and publishing is mended by the restart,
+    which replays the micro-batch. One without any edge leaves the published ranks as they are.
+    """
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        if _store_lines(batch, epoch_id, edge_path, quarantine_path, "long"):
+            edges = read_edges(batch.sparkSession, edge_path).select("src", "dst")
+            write_epoch(link_rank(edges, iterations), ranks_path, epoch_id)
+
+    return start_batches(lines, handle, checkpoint_path, available_now)
+
+
+def read_link_ranks(spark: SparkSession, ranks_path: str) -> DataFrame:
+    """(id, rank) as last published; no rows before the first edge."""
+    return read_last_epoch(spark, ranks_path, "id bigint, rank double")
+
+
 def running_out_degrees(
     lines: DataFrame, updates_path: str, checkpoint_path: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -82,18 +117,21 @@ def read_out_degrees(spark: SparkSession, updates_path: str) -> DataFrame:
     return updates.groupBy("src").agg(F.max_by("out_degree", "epoch").alias("out_degree"))
 
 
+HOURLY_SCHEMA = "hour_start timestamp, lines bigint, sources bigint, hub_lines bigint"
+
+
 def hourly_link_counts(
     lines: DataFrame,
-    log_path: str,
+    closed_path: str,
     checkpoint_path: str,
     lateness: str = "49 hours",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Counts valid lines per event-time hour and destination, and distinct sources per hour.
+    """Counts valid lines, distinct sources and the lines of the busiest destination per event-time hour.
 
-    Each valid line becomes two keyed counts, (hour, 'dst', dst) and (hour, 'src', src), held
-    in the state store until the watermark (`lateness` behind the greatest event time seen)
-    passes the hour's end. Changed counts are appended per micro-batch to `log_path`.
+    Each valid line becomes two keyed counts, (hour, 'dst', dst) and (hour, 'src', src), held in the state
+    store until the watermark (`lateness` behind the greatest event time seen) passes the hour's end. The
+    hour's counts leave the store together then, and its row is written to `closed_path` once and for all.
     """
     edges = classify_edge_lines(lines, "long").where("valid").withWatermark("event_time", lateness)
     keyed = edges.select(
@@ -108,33 +146,35 @@ def hourly_link_counts(
     counts = keyed.groupBy("hour", "role", "id").agg(F.count(F.lit(1)).alias("lines"))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(
-            batch.select(F.col("hour.start").alias("hour_start"), "role", "id", "lines"),
-            log_path,
-            epoch_id,
-        )
-
-    return start_batches(counts, handle, checkpoint_path, available_now, output_mode="update")
+        write_epoch(_per_hour(batch.withColumn("hour_start", F.col("hour.start"))), closed_path, epoch_id)
 
+    return start_batches(counts, handle, checkpoint_path, available_now)
 
-def read_hourly_link_counts(spark: SparkSession, log_path: str, closed_before=None) -> DataFrame:
-    """(hour_start, lines, sources, hub_lines) per hour, from the latest count of each key.
 
-    `closed_before` limits the report to hours that end at or before that instant (the hours
-    whose window has closed); None reports every hour seen.
-    """
-    log = read_epochs(spark, log_path, "hour_start timestamp, role string, id bigint, lines bigint")
-    latest = log.groupBy("hour_start", "role", "id").agg(F.max("lines").alias("lines"))
-    if closed_before is not None:
-        latest = latest.where(F.col("hour_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(closed_before))
+def _per_hour(counts: DataFrame) -> DataFrame:
+    """One row per hour from its keyed counts (hour_start, role, id, lines)."""
     is_dst = F.col("role") == "dst"
-    return latest.groupBy("hour_start").agg(
+    return counts.groupBy("hour_start").agg(
         F.sum(F.when(is_dst, F.col("lines"))).cast("bigint").alias("lines"),
         F.count(F.when(~is_dst, 1)).alias("sources"),
         F.max(F.when(is_dst, F.col("lines"))).cast("bigint").alias("hub_lines"),
     )
 
 
+def read_hourly_link_counts(spark: SparkSession, closed_path: str, checkpoint_path: str | None = None) -> DataFrame:
+    """(hour_start, lines, sources, hub_lines) of every closed hour.
+
+    With the stream's `checkpoint_path` the hours still open are added, as the state store of the last
+    finished micro-batch holds them. Read them while the stream is stopped, or between two micro-batches.
+    """
+    closed = read_epochs(spark, closed_path, HOURLY_SCHEMA).drop("epoch")
+    if checkpoint_path is None or not exists(spark, f"{checkpoint_path}/state"):
+        return closed
+    state = spark.read.format("statestore").load(checkpoint_path)
+    held = state.select(F.col("key.hour.start").alias("hour_start"), "key.role", "key.id", F.col("value.count").alias("lines"))
+    return closed.unionByName(_per_hour(held))
+
+
 LATE_LINE_SCHEMA = (
     "line_id bigint, file string, event_time timestamp, arrived_at timestamp, delay_minutes bigint"
 )

@@ -32,6 +32,16 @@ def read_epochs(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
     return spark.read.schema(full).parquet(table_path)
 
 
+def read_last_epoch(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
+    """The rows of the newest micro-batch folder that was written whole."""
+    from iterlytics.plans import storage
+
+    for name in sorted(storage.child_names(spark, table_path), reverse=True):
+        if storage.committed(spark, f"{table_path}/{name}"):
+            return spark.read.schema(schema).parquet(f"{table_path}/{name}")
+    return spark.createDataFrame([], schema)
+
+
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],

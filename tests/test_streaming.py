@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
+from iterlytics.operators.ranking import link_rank
 from iterlytics.streaming import jobs
 
 LINE_SCHEMA = (
@@ -62,7 +65,8 @@ def test_hourly_counts_and_late_lines(spark, workdir):
     _land(spark, _lines(0, ["1 2", "3 2", "1 4"]), landing)
     _land(spark, _lines(3, ["5 2"], hours_late=40), landing)
     _drain(spark, landing, lambda s: jobs.hourly_link_counts(s, f"{workdir}/log", f"{workdir}/ck"))
-    hours = {r.hour_start: (r.lines, r.sources, r.hub_lines) for r in jobs.read_hourly_link_counts(spark, f"{workdir}/log").collect()}
+    found = jobs.read_hourly_link_counts(spark, f"{workdir}/log", f"{workdir}/ck").collect()
+    hours = {r.hour_start: (r.lines, r.sources, r.hub_lines) for r in found}
     assert sum(v[0] for v in hours.values()) == 4 and len(hours) == 4
     _drain(spark, landing, lambda s: jobs.late_line_report(s, f"{workdir}/late", f"{workdir}/ck2"))
     late = jobs.read_late_lines(spark, f"{workdir}/late").collect()
@@ -105,3 +109,55 @@ def test_point_ingest_skips_stored_ids(spark, workdir):
     assert sorted(r.point_id for r in jobs.read_points(spark, f"{workdir}/train").collect()) == [1, 4]
     held = {r.point_id: r.reason for r in spark.read.parquet(f"{workdir}/q").collect()}
     assert held == {2: "length", 3: "element"}
+
+
+def test_each_hour_is_written_once_when_it_closes(spark, workdir):
+    landing, paths = f"{workdir}/landing", (f"{workdir}/closed", f"{workdir}/ck")
+    start = lambda s: jobs.hourly_link_counts(s, *paths, lateness="3 hours")
+    read = lambda *paths: sorted((r.hour_start.hour, r.lines, r.sources, r.hub_lines) for r in jobs.read_hourly_link_counts(spark, *paths).collect())
+    assert read(*paths) == []
+    # Made-up lines: observed at 23, 0 and 1 o'clock; the second file's first line is two hours late.
+    _land(spark, _lines(0, ["1 2", "3 2", "bad"]), landing)
+    _drain(spark, landing, start)
+    assert read(paths[0]) == []
+    first = [(0, 1, 1, 1), (23, 1, 1, 1)]
+    assert read(*paths) == first
+    _land(spark, _lines(2, ["1 2"], hours_late=2) + _lines(3, ["4 4", "4 5", "5 4", "6 6", "6 6"]), landing)
+    _drain(spark, landing, start)
+    closed = read(paths[0])
+    assert closed == [(0, 1, 1, 1), (2, 1, 1, 1), (23, 2, 1, 2)]
+    assert read(*paths) == sorted(closed + [(h, 1, 1, 1) for h in (3, 4, 5, 6)])
+    _drain(spark, landing, start)
+    assert read(paths[0]) == closed
+
+
+def test_ranks_are_published_whole_after_a_stop(spark, workdir, monkeypatch):
+    landing = f"{workdir}/landing"
+    paths = [f"{workdir}/{name}" for name in ("edges", "quarantine", "ranks", "ck")]
+    read = lambda: sorted(map(tuple, jobs.read_link_ranks(spark, paths[2]).collect()))
+    drain = lambda: _drain(spark, landing, lambda s: jobs.refresh_link_ranks(s, *paths))
+
+    def expected(*values):
+        edges = spark.createDataFrame([tuple(map(int, v.split())) for v in values], "src long, dst long")
+        return sorted(map(tuple, link_rank(edges).collect()))
+
+    assert read() == []
+    _land(spark, _lines(0, ["1 2", "2 1", "bad"]), landing)
+    drain()
+    assert read() == expected("1 2", "2 1")
+
+    _land(spark, _lines(3, ["2 3", "3 1"]), landing)
+    with monkeypatch.context() as patch:
+
+        def stop(*args):
+            raise RuntimeError("stopped before ranking")
+
+        patch.setattr(jobs, "link_rank", stop)
+        with pytest.raises(Exception, match="stopped before ranking"):
+            drain()
+    assert read() == expected("1 2", "2 1")
+    drain()
+    assert read() == expected("1 2", "2 1", "2 3", "3 1")
+    _land(spark, _lines(5, ["bad"]), landing)
+    drain()
+    assert read() == expected("1 2", "2 1", "2 3", "3 1")
