@@ -24,7 +24,11 @@ def delay_minutes(arrived: str = "arrived_at", observed: str = "event_time") ->
 
 def line_quality_by_file(lines: DataFrame, id_type: str = "long") -> DataFrame:
     """Per file: lines, valid_lines, invalid_lines, late_lines, first_event, last_arrival."""
-    classified = classify_edge_lines(lines, id_type)
+    return classified_quality_by_file(classify_edge_lines(lines, id_type))
+
+
+def classified_quality_by_file(classified: DataFrame) -> DataFrame:
+    """The same for lines that already have `valid`. A line without an arrival time is not late."""
     return classified.groupBy("file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("valid"), 1)).alias("valid_lines"),
