@@ -7,6 +7,11 @@ by short ones. Neighbours whose signatures look alike are candidates, and their
 decide. A first round confirms each class's best candidate, which joins large groups of near copies
 with one link per member; the second confirms all candidates that still lie in different groups.
 
+Documents made from one template can share all prefixes with thousands of others, and a partner is then
+too far away to be a neighbour. Regions that hold more classes than a neighbourhood and more than one
+group are therefore searched exactly, by rare shingles: two sets that are similar enough must share one
+of their rarest shingles, which a template's own shingles are not.
+
 Null and empty texts have no shingles and link with nothing, not even each other. Documents without an
 id are left out of the groups. Rows with the same id are one document, with the text that sorts first.
 Other columns are never read by the search, whatever their names.
@@ -32,7 +37,8 @@ class Forest:
 
     Two sets that share 0.8 of their shingles have `least_prefix` equal minima in at least one of the
     trees with a probability over 0.9999. `likeness` is the part of equal minima that candidates need;
-    it lies so far under `similarity` that chance hides about one link in 10,000.
+    it lies so far under `similarity` that chance hides about one link in 50,000, and those only among
+    links at exactly 0.8.
     """
 
     shingle: int = 2
@@ -41,7 +47,7 @@ class Forest:
     depth: int = 6
     least_prefix: int = 3
     neighbours: int = 8
-    likeness: float = 0.65
+    likeness: float = 0.6
 
 
 NEAR = "a long, b long, likeness double, doc_id long, sketch binary, tree int, prefix binary"
@@ -86,7 +92,7 @@ def signatures(docs: DataFrame, forest: Forest) -> DataFrame:
                 columns = [ids[block.first + row[starts]], counts, *keys, [m.tobytes() for m in minima.astype(">u4")], [m.tobytes() for m in minima.astype(np.uint8)]]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [f.split()[0] for f in SIGNATURES.split(", ")])
 
-    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(sign, SIGNATURES)
+    return docs.select("doc_id", "text").mapInArrow(sign, SIGNATURES)
 
 
 def candidates(classes: DataFrame, forest: Forest) -> DataFrame:
@@ -185,28 +191,124 @@ def components(links: DataFrame) -> DataFrame:
     return links
 
 
+def join_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups (node, root) after further links (a, b). Only the linked groups' own ids take part in the search."""
+    joined = _with_groups(links, groups, "a", "b").where("group_a <> group_b")
+    joined = stored(joined.select(F.least("group_a", "group_b").alias("a"), F.greatest("group_a", "group_b").alias("b")).distinct(), "group-links")
+    if joined.isEmpty():
+        return groups
+    roots = components(joined)
+    above = roots.select(F.col("node").alias("root"), F.col("root").alias("above"))
+    moved = groups.join(above, "root", "left").select("node", F.coalesce("above", "root").alias("root"))
+    return stored(moved.union(roots), "groups")
+
+
+def _with_groups(rows: DataFrame, groups: DataFrame, *columns: str) -> DataFrame:
+    """Adds group_<column> for each of the columns that hold ids; an id without links is its own group."""
+    for name in columns:
+        group = groups.select(F.col("node").alias(name), F.col("root").alias(f"group_{name}"))
+        rows = rows.join(group, name, "left").withColumn(f"group_{name}", F.coalesce(f"group_{name}", name))
+    return rows
+
+
+def crowded_places(classes: DataFrame, forest: Forest) -> DataFrame:
+    """(region, doc_id): classes whose shortest prefix in a tree is shared by more classes than a neighbourhood holds."""
+    width = 4 * forest.depth
+    regions = [F.xxhash64(F.lit(t), F.substring("minima", 1 + t * width, 4 * forest.least_prefix)) for t in range(forest.trees)]
+    places = classes.select("doc_id", F.explode(F.array(*regions)).alias("region"))
+    crowded = places.groupBy("region").count().where(F.col("count") > forest.neighbours + 1).select("region")
+    return places.join(crowded, "region", "left_semi")
+
+
+def _shingle_rows(texts: DataFrame, forest: Forest) -> DataFrame:
+    """(doc_id, size, shingle): one row per distinct shingle of each text."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in word_blocks(batch.column(1), FOLDED_KEYS):
+                hashes, row = _shingles(block, forest.shingle)
+                ids = batch.column(0).to_numpy()[block.first + row]
+                size = np.bincount(row, minlength=block.n_rows)[row]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids, size, hashes.view(np.int64))], ["doc_id", "size", "shingle"])
+
+    return texts.select("doc_id", "text").mapInArrow(cut, "doc_id long, size long, shingle long")
+
+
+def rare_shingle_pairs(texts: DataFrame, groups: DataFrame, forest: Forest) -> DataFrame:
+    """(a, b): all pairs of texts in different groups that can be similar enough.
+
+    Shingles are ordered from rare to frequent. Sets of sizes m and n need s * (m + n) / (100 + s) common
+    shingles, so the first common one must have that many places from it on in both sets. A shingle that
+    only one text or only one group holds makes no pair, however many texts the group has.
+    """
+    rows = _with_groups(_shingle_rows(texts, forest), groups, "doc_id")
+    held = F.count(F.lit(1)).alias("held"), (F.min("group_doc_id") < F.max("group_doc_id")).alias("between")
+    shared = rows.join(rows.groupBy("shingle").agg(*held).where("held > 1"), "shingle")
+    in_order = F.sort_array(F.collect_list(F.struct("held", "shingle", "between")))
+    ordered = shared.groupBy("doc_id", "size", "group_doc_id").agg(in_order.alias("found"))
+    alone = F.col("size") - F.size("found")
+    reach = F.floor(F.col("size") * (100 - forest.similarity) / 100) + 1 - alone
+    first = ordered.withColumn("alone", alone).select(
+        "doc_id", "size", "group_doc_id", "alone", F.posexplode(F.slice("found", 1, F.greatest(reach, F.lit(0)).cast("int"))).alias("place", "s")
+    )
+    left = F.col("size") - F.col("alone") - F.col("place")
+    places = stored(first.where("s.between").select("doc_id", "size", F.col("group_doc_id").alias("group"), left.alias("left"), "s.shingle"), "rare-shingles")
+    a, b = places.alias("a"), places.alias("b")
+    needed = forest.similarity * (F.col("a.size") + F.col("b.size"))
+    fits = [(100 + forest.similarity) * F.col(f"{side}.left") >= needed for side in "ab"]
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.group") != F.col("b.group")) & fits[0] & fits[1])
+    return pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
+
+
+def look_alike(pairs: DataFrame, classes: DataFrame, forest: Forest) -> DataFrame:
+    """Those of the pairs (a, b) whose minima agree often enough."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for i in (2, 3))
+                yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= forest.likeness))
+
+    for end in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("doc_id").alias(end), F.col("sketch").alias(f"sketch_{end}")), end)
+    return pairs.select("a", "b", "sketch_a", "sketch_b").mapInArrow(compare, "a long, b long")
+
+
+def _one_text_each(docs: DataFrame) -> DataFrame:
+    """(doc_id, text) once per id; of several texts the one that sorts first."""
+    docs = docs.where("doc_id is not null").select("doc_id", "text")
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    firsts = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
+    return docs.join(repeated, "doc_id", "left_anti").union(firsts)
+
+
 def near_duplicate_groups(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """doc_id, n_shingles and component_id of every document: the smallest id that links lead to."""
-    signed = stored(signatures(docs, forest), "signatures")
+    """doc_id, n_shingles and component_id of every row: the smallest id that links lead to."""
+    unique = _one_text_each(docs)
+    signed = stored(signatures(unique, forest), "signatures")
     same_set = ["n_shingles", "set_key", "set_check"]
     firsts = stored(signed.groupBy(*same_set).agg(F.min("doc_id").alias("class")), "classes")
-    classes = signed.join(firsts.select(F.col("class").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    pairs = stored(candidates(stored(classes, "class-signatures"), forest), "candidates")
+    classes = stored(signed.join(firsts.select(F.col("class").alias("doc_id")), "doc_id", "left_semi"), "class-signatures")
+    pairs = stored(candidates(classes, forest), "candidates")
+    crowded = stored(crowded_places(classes, forest), "crowded-places")
 
-    ends = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
-    texts = docs.select("doc_id", "text").join(ends.hint("merge"), "doc_id", "left_semi")
-    texts = stored(texts.groupBy("doc_id").agg(F.min("text").alias("text")), "candidate-texts")
+    ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(crowded.select("doc_id")).distinct()
+    texts = stored(unique.join(ends.hint("merge"), "doc_id", "left_semi"), "candidate-texts")
 
     best = pairs.groupBy("b").agg(F.max_by("a", F.struct("likeness", -F.col("a"))).alias("a"))
-    links = stored(confirm(best, texts, forest), "first-links")
-    groups = components(links)
-    left = pairs
-    for end in ("a", "b"):
-        group = groups.select(F.col("node").alias(end), F.col("root").alias(f"group_{end}"))
-        left = left.join(group, end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
-    more = confirm(left.where("group_a <> group_b"), texts, forest)
-    groups = components(groups.select(F.col("root").alias("a"), F.col("node").alias("b")).union(more)).withColumnRenamed("node", "class")
+    groups = components(stored(confirm(best, texts, forest), "first-links"))
+    apart = _with_groups(pairs, groups, "a", "b").where("group_a <> group_b")
+    groups = join_groups(groups, confirm(apart, texts, forest))
+
+    mixed = _with_groups(crowded, groups, "doc_id").groupBy("region").agg((F.min("group_doc_id") < F.max("group_doc_id")).alias("mixed")).where("mixed")
+    searched = stored(crowded.join(mixed, "region", "left_semi").select("doc_id").distinct(), "searched")
+    if not searched.isEmpty():
+        rare = rare_shingle_pairs(texts.join(searched, "doc_id", "left_semi"), groups, forest)
+        groups = join_groups(groups, confirm(look_alike(rare, classes, forest), texts, forest))
 
+    groups = groups.withColumnRenamed("node", "class")
     firsts = stored(firsts.join(groups, "class", "left").select(*same_set, F.coalesce("root", "class").alias("component_id")), "class-groups")
     linked = signed.join(firsts, same_set).select("doc_id", "n_shingles", "component_id")
     none = docs.select("doc_id").join(linked.hint("merge"), "doc_id", "left")
