@@ -17,7 +17,7 @@ from iterlytics.operators.parse import classify_edge_lines
 from iterlytics.operators.quality import delay_minutes, is_late
 from iterlytics.operators.ranking import link_rank
 from iterlytics.plans.storage import exists
-from iterlytics.streaming.sinks import read_epochs, read_last_epoch, start_batches, write_epoch
+from iterlytics.streaming.sinks import last_complete, read_epochs, read_last_epoch, start_batches, write_epoch
 
 LONG_EDGE_SCHEMA = "line_id bigint, src bigint, dst bigint, event_time timestamp, arrived_at timestamp"
 STRING_EDGE_SCHEMA = "line_id bigint, src string, dst string, event_time timestamp"
@@ -111,10 +111,40 @@ def running_out_degrees(
     return start_batches(counts, handle, checkpoint_path, available_now, output_mode="update")
 
 
-def read_out_degrees(spark: SparkSession, updates_path: str) -> DataFrame:
-    """The current out-degree of every source: its count from the latest micro-batch."""
-    updates = read_epochs(spark, updates_path, "src bigint, out_degree bigint")
-    return updates.groupBy("src").agg(F.max_by("out_degree", "epoch").alias("out_degree"))
+def read_out_degrees(spark: SparkSession, updates_path: str, snapshots_path: str | None = None) -> DataFrame:
+    """The current out-degree of every source: its count from the latest micro-batch.
+
+    With `snapshots_path` only the last complete snapshot and the updates after it are read.
+    """
+    return out_degree_states(spark, updates_path, snapshots_path).drop("epoch")
+
+
+def out_degree_states(spark: SparkSession, updates_path: str, snapshots_path: str | None = None) -> DataFrame:
+    """(src, out_degree, epoch) of every source, epoch being that of its latest update."""
+    schema = "src bigint, out_degree bigint"
+    updates = read_epochs(spark, updates_path, schema)
+    folded = snapshots_path and last_complete(spark, snapshots_path)
+    if folded:
+        snapshot = spark.read.schema(f"{schema}, epoch bigint").parquet(f"{snapshots_path}/{folded}")
+        updates = updates.where(F.col("epoch") > int(folded.split("=")[1])).unionByName(snapshot)
+    return updates.groupBy("src").agg(F.max_by("out_degree", "epoch").alias("out_degree"), F.max("epoch").alias("epoch"))
+
+
+def compact_out_degrees(spark: SparkSession, updates_path: str, snapshots_path: str) -> int | None:
+    """Folds all updates so far into a new snapshot; returns the last epoch that snapshots cover.
+
+    The stream may go on meanwhile. A snapshot counts only once it is whole, so a stop halfway leaves
+    readers with the one before. Updates up to the returned epoch are never read again and may be deleted
+    by whoever owns the log; this job deletes nothing.
+    """
+    folded = last_complete(spark, snapshots_path)
+    covered = int(folded.split("=")[1]) if folded else None
+    newest = read_epochs(spark, updates_path, "src bigint, out_degree bigint").agg(F.max("epoch")).first()[0]
+    if newest is None or newest == covered:
+        return covered
+    states = out_degree_states(spark, updates_path, snapshots_path).where(F.col("epoch") <= newest)
+    states.write.mode("overwrite").parquet(f"{snapshots_path}/upto={newest:012d}")
+    return newest
 
 
 HOURLY_SCHEMA = "hour_start timestamp, lines bigint, sources bigint, hub_lines bigint"

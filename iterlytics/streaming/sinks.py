@@ -32,14 +32,18 @@ def read_epochs(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
     return spark.read.schema(full).parquet(table_path)
 
 
-def read_last_epoch(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
-    """The rows of the newest micro-batch folder that was written whole."""
+def last_complete(spark: SparkSession, table_path: str) -> str | None:
+    """Name of the last folder under `table_path`, in order of names, that was written whole."""
     from iterlytics.plans import storage
 
-    for name in sorted(storage.child_names(spark, table_path), reverse=True):
-        if storage.committed(spark, f"{table_path}/{name}"):
-            return spark.read.schema(schema).parquet(f"{table_path}/{name}")
-    return spark.createDataFrame([], schema)
+    names = sorted(storage.child_names(spark, table_path), reverse=True)
+    return next((name for name in names if storage.committed(spark, f"{table_path}/{name}")), None)
+
+
+def read_last_epoch(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
+    """The rows of the newest micro-batch folder that was written whole."""
+    name = last_complete(spark, table_path)
+    return spark.read.schema(schema).parquet(f"{table_path}/{name}") if name else spark.createDataFrame([], schema)
 
 
 def start_batches(

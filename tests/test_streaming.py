@@ -8,6 +8,7 @@ import pytest
 
 from iterlytics.operators.ranking import link_rank
 from iterlytics.streaming import jobs
+from iterlytics.streaming.sinks import write_epoch
 
 LINE_SCHEMA = (
     "line_id bigint, file string, line_no bigint, value string, event_time timestamp, arrived_at timestamp"
@@ -161,3 +162,23 @@ def test_ranks_are_published_whole_after_a_stop(spark, workdir, monkeypatch):
     _land(spark, _lines(5, ["bad"]), landing)
     drain()
     assert read() == expected("1 2", "2 1", "2 3", "3 1")
+
+
+def test_compacted_degrees_read_the_snapshot_and_later_updates_only(spark, workdir):
+    log, snapshots = f"{workdir}/updates", f"{workdir}/snapshots"
+    schema = "src long, out_degree long"
+    state = lambda: dict(jobs.read_out_degrees(spark, log, snapshots).collect())
+    assert jobs.compact_out_degrees(spark, log, snapshots) is None and state() == {}
+    write_epoch(spark.createDataFrame([(1, 1), (2, 5)], schema), log, 0)
+    write_epoch(spark.createDataFrame([(1, 3)], schema), log, 1)
+    assert jobs.compact_out_degrees(spark, log, snapshots) == 1
+    assert jobs.compact_out_degrees(spark, log, snapshots) == 1
+    write_epoch(spark.createDataFrame([(2, 6), (3, 1)], schema), log, 2)
+    # Made-up damage: folded updates are no longer read, and a snapshot without its end mark does not count.
+    write_epoch(spark.createDataFrame([(1, 99)], schema), log, 1)
+    broken = f"{snapshots}/upto={2:012d}"
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    spark.createDataFrame([(7, 7, 2)], f"{schema}, epoch long").write.options(**unmarked).parquet(broken)
+    assert state() == {1: 3, 2: 6, 3: 1}
+    assert jobs.compact_out_degrees(spark, log, snapshots) == 2
+    assert state() == {1: 3, 2: 6, 3: 1}
