@@ -4,8 +4,7 @@ Each document has a vector of counts of surface defects. The weights minimise th
 the feature differences of (preferred, rejected) pairs. A quantile of the scores then separates good
 from poor documents, and the published score is 0.7 at that quantile.
 
-Null and empty texts have all counts 0 and are scored like any other. Repeated rows get equal
-scores. Without labels of both kinds every document scores 0.7. Other columns are never read.
+Texts without words, null ones too, score 0. Repeated rows get equal scores. Without labels of both kinds every text with words scores 0.7. Other columns are never read.
 """
 
 from __future__ import annotations
@@ -74,9 +73,10 @@ class Ranking:
         return sum((F.col("features")[i] * F.lit(w) for i, w in enumerate(self.weights)), F.lit(0.0))
 
     def score(self):
-        """Column: 0 to 1, and 0.7 at the cut."""
+        """Column: 0 to 1, and 0.7 at the cut; 0 for texts without words."""
         shift = float(np.log(CUT_SCORE / (1 - CUT_SCORE)))
-        return 1 / (1 + F.exp(-(self.strength() - F.lit(self.cut)) - F.lit(shift)))
+        score = 1 / (1 + F.exp(-(self.strength() - F.lit(self.cut)) - F.lit(shift)))
+        return F.when(F.col("features")[FEATURES.index("words")] > 0, score).otherwise(0.0)
 
 
 def fit_pairs(preferred: np.ndarray, rejected: np.ndarray, pairs: int = 20_000, penalty: float = 1e-3) -> np.ndarray:

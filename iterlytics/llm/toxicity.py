@@ -1,7 +1,9 @@
 """Scores texts for toxicity with a bidirectional gated recurrent network, trained in NumPy.
 
-Each word enters with two inputs: how far the word itself, and how far its most telling
-beginning, point to toxic documents in the training sample. The network reads windows of 32 words in both
+Each word enters with three inputs: how far its parts, their most telling beginning and their most telling
+run of characters point to toxic documents in the training sample. Parts are what lies between
+punctuation, so quotation marks, brackets and hyphens hide nothing, and a changed letter leaves most runs
+of characters as they were. The network reads windows of 32 words in both
 directions, pools them by attention and gives each a probability. Windows overlap by half and cover the
 whole text; a document scores as its worst window.
 
@@ -22,25 +24,31 @@ from pyspark.sql import functions as F
 from iterlytics.llm.words import FOLDED_KEYS, Block, word_blocks
 
 WINDOW, STRIDE = 32, 16
-#: Lengths in bytes of the beginnings by which words of one family are known.
-BEGINNINGS = (4, 5, 6, 7, 8)
-WORD_SLOTS, LETTER_SLOTS = 1 << 20, 1 << 20
+#: Lengths in bytes of the beginnings by which words of one family are known, and of the runs looked up everywhere.
+BEGINNINGS, RUN = (4, 5, 6, 7, 8), 6
+SLOTS, INPUTS = 1 << 20, 3
+#: Bytes of digits, ASCII letters and all other characters beyond ASCII.
+IN_PART = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _letter_slots(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """For each word the table slots of its beginnings, one column per length, and which of them it has."""
-    ends = block.starts[:, None] + np.array(BEGINNINGS)
-    has = ends <= block.ends[:, None]
-    hashes = block.spans(np.broadcast_to(block.starts[:, None], ends.shape), np.where(has, ends, block.ends[:, None]))
-    return (hashes % np.uint64(LETTER_SLOTS)).astype(np.int64), has
-
-
-def _word_slots(block: Block) -> np.ndarray:
-    return (block.hashes % np.uint64(WORD_SLOTS)).astype(np.int64)
+def _looked_up(block: Block) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each input the table slots that count for it, and the word that each belongs to."""
+    inside, first = IN_PART[block.data], np.zeros(len(block.data) + 1, bool)
+    first[block.starts] = first[block.ends] = True
+    starts = np.flatnonzero(inside & (first[:-1] | ~np.concatenate([[False], inside[:-1]])[: len(inside)]))
+    ends = np.flatnonzero(inside & (first[1:] | ~np.concatenate([inside[1:], [False]])[: len(inside)])) + 1
+    word = np.searchsorted(block.starts, starts, side="right") - 1
+    begun = np.concatenate([np.flatnonzero(ends - starts >= n) for n in BEGINNINGS])
+    length = np.repeat(BEGINNINGS, [(ends - starts >= n).sum() for n in BEGINNINGS])
+    count = np.maximum(ends - starts - RUN + 1, 0)
+    part = np.repeat(np.arange(len(count)), count)
+    run = starts[part] + np.arange(len(part)) - np.repeat(np.cumsum(count) - count, count)
+    spans = (starts, ends, word), (starts[begun], starts[begun] + length, word[begun]), (run, run + RUN, word[part])
+    return [((block.spans(a, b) % np.uint64(SLOTS)).astype(np.int64), owner) for a, b, owner in spans]
 
 
 def _evidence(toxic: np.ndarray, clean: np.ndarray, share: float, prior: float = 5.0) -> np.ndarray:
@@ -52,9 +60,13 @@ def _evidence(toxic: np.ndarray, clean: np.ndarray, share: float, prior: float =
     return np.log((toxic + prior) / (clean * share / (1 - share) + prior)).astype(np.float32)
 
 
-def _inputs(words: np.ndarray, letters: np.ndarray) -> np.ndarray:
-    """Two inputs for each word: its own evidence and the highest of its beginnings."""
-    return np.stack([words, letters.max(axis=1, initial=0)], axis=1)
+def _inputs(n_words: int, found: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """(word, input): the highest evidence of each kind; beginnings and runs count from 0 up."""
+    highest = np.zeros((INPUTS, n_words), np.float32)
+    highest[0] = -np.inf
+    for kind, (evidence, word) in zip(highest, found):
+        np.maximum.at(kind, word, evidence)
+    return np.where(np.isfinite(highest), highest, 0).T
 
 
 def windows(block: Block, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +77,7 @@ def windows(block: Block, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     start = bounds[row] + STRIDE * (np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count))
     at = start[:, None] + np.arange(WINDOW)
     at = np.where(at < bounds[row + 1][:, None], at, len(inputs))
-    return np.concatenate([inputs, np.zeros((1, 2), np.float32)])[at], row
+    return np.concatenate([inputs, np.zeros((1, INPUTS), np.float32)])[at], row
 
 
 class Network:
@@ -75,7 +87,7 @@ class Network:
         rng, self.hidden = np.random.default_rng(seed), hidden
         draw = lambda *shape: (rng.normal(size=shape) * 0.4).astype(np.float32)
         zero = np.zeros(3 * hidden, np.float32)
-        self.values = {f"{k}{d}": v for d in (0, 1) for k, v in (("in", draw(2, 3 * hidden)), ("state", draw(hidden, 3 * hidden)), ("bias", zero.copy()))}
+        self.values = {f"{k}{d}": v for d in (0, 1) for k, v in (("in", draw(INPUTS, 3 * hidden)), ("state", draw(hidden, 3 * hidden)), ("bias", zero.copy()))}
         self.values |= {"attention": draw(2 * hidden), "out": draw(2 * hidden), "shift": np.zeros(1, np.float32)}
 
     def _read(self, x: np.ndarray, direction: int, steps: list | None) -> np.ndarray:
@@ -143,15 +155,14 @@ class Network:
 @dataclass
 class Model:
     network: Network
-    words: np.ndarray
-    letters: np.ndarray
+    evidence: list[np.ndarray]
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The highest window probability of each text."""
         scores = []
         for block in word_blocks(texts, FOLDED_KEYS):
-            slots, has = _letter_slots(block)
-            x, row = windows(block, _inputs(self.words[_word_slots(block)], self.letters[slots] * has))
+            known = [(table[slots], word) for table, (slots, word) in zip(self.evidence, _looked_up(block))]
+            x, row = windows(block, _inputs(len(block.row), known))
             p = np.concatenate([self.network.forward(x[i : i + 4096])[0] for i in range(0, len(x), 4096)])
             scores.append(np.maximum.reduceat(p, np.searchsorted(row, np.arange(block.n_rows))))
         return np.concatenate(scores).astype(np.float64) if scores else np.zeros(0)
@@ -165,22 +176,22 @@ def train_model(texts: list[str | None], labels: np.ndarray, folds: int = 4) ->
     from a clean one that window and another. Toxic documents with no more evidence than clean ones have
     are left out, as they would only teach it to suspect ordinary words.
     """
-    counts = {name: np.zeros((folds, 2, size), np.int32) for name, size in (("words", WORD_SLOTS), ("letters", LETTER_SLOTS))}
-    blocks = [(b, _word_slots(b), *_letter_slots(b), labels[b.first : b.last]) for b in word_blocks(pa.array(texts, pa.string()), FOLDED_KEYS, 1 << 17)]
-    for block, words, slots, has, label in blocks:
-        letter_row = np.broadcast_to(block.row[:, None], has.shape)
-        for name, size, slot, row in (("words", WORD_SLOTS, words, block.row), ("letters", LETTER_SLOTS, slots[has], letter_row[has])):
-            once = np.unique(row * size + slot)
-            np.add.at(counts[name], ((block.first + once // size) % folds, label[once // size], once % size), 1)
-    totals = {name: held.sum(axis=0) for name, held in counts.items()}
+    counts = np.zeros((INPUTS, folds, 2, SLOTS), np.int32)
+    folds_of = np.random.default_rng(3).integers(0, folds, len(texts))
+    blocks = [(b, _looked_up(b), labels[b.first : b.last]) for b in word_blocks(pa.array(texts, pa.string()), FOLDED_KEYS, 1 << 17)]
+    for block, kinds, label in blocks:
+        for held, (slots, word) in zip(counts, kinds):
+            once = np.unique(block.row[word] * SLOTS + slots)
+            np.add.at(held, (folds_of[block.first + once // SLOTS], label[once // SLOTS], once % SLOTS), 1)
+    totals = counts.sum(axis=1)
     xs, ys, rng, share = [], [], np.random.default_rng(2), float(np.mean(labels))
-    for block, words, slots, has, label in blocks:
+    for block, kinds, label in blocks:
         known = []
-        for name, slot, row in (("words", words, block.row), ("letters", slots, block.row[:, None])):
-            fold = (block.first + row) % folds
-            toxic, clean = (totals[name][k][slot] - counts[name][fold, k, slot] for k in (1, 0))
-            known.append(_evidence(toxic, clean, share))
-        x, row = windows(block, _inputs(known[0], known[1] * has))
+        for held, total, (slots, word) in zip(counts, totals, kinds):
+            fold = folds_of[block.first + block.row[word]]
+            toxic, clean = (total[k][slots] - held[fold, k, slots] for k in (1, 0))
+            known.append((_evidence(toxic, clean, share), word))
+        x, row = windows(block, _inputs(len(block.row), known))
         order = np.lexsort((x.max(axis=(1, 2)), row))
         last = np.searchsorted(row, np.arange(block.n_rows), side="right") - 1
         other = order[np.searchsorted(row, np.arange(block.n_rows)) + (rng.random(block.n_rows) * np.bincount(row)).astype(int)]
@@ -192,18 +203,20 @@ def train_model(texts: list[str | None], labels: np.ndarray, folds: int = 4) ->
     telling = (y == 0) | (strongest > np.quantile(strongest[y == 0], 0.98))
     network = Network()
     network.train(*((x[telling], y[telling]) if y[telling].any() else (x, y)))
-    return Model(network, _evidence(*totals["words"][::-1], share), _evidence(*totals["letters"][::-1], share))
+    return Model(network, [_evidence(toxic, clean, share) for clean, toxic in totals])
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, sample_text_bytes: int = 1 << 15) -> DataFrame:
     """doc_id and score (0 to 1) of every document, learnt from `labels` (doc_id, label 0 or 1).
 
     The model trains on at most `sample_rows` labelled documents, half of each label, picked by a hash of
-    their id. Their whole texts go to the Spark driver.
+    their id. Their whole texts go to the Spark driver, so documents of over `sample_text_bytes` are not
+    learnt from. All documents are scored whole.
     """
-    known = docs.select("doc_id", "text").join(labels.where("label in (0, 1)").select("doc_id", "label"), "doc_id")
+    short = docs.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= sample_text_bytes)
+    known = short.select("doc_id", "text").join(labels.where("label in (0, 1)").select("doc_id", "label"), "doc_id")
     picked = [labels.where(F.col("label") == k).orderBy(F.xxhash64("doc_id")).limit(sample_rows // 2).select("doc_id") for k in (0, 1)]
-    sample = known.join(F.broadcast(picked[0].union(picked[1]).distinct()), "doc_id", "left_semi").orderBy("doc_id", "label").toArrow()
+    sample = known.join(F.broadcast(picked[0].union(picked[1]).distinct()), "doc_id", "left_semi").orderBy("doc_id", "label").limit(sample_rows).toArrow()
     marks = sample["label"].to_numpy().astype(int)
     model = train_model(sample["text"].to_pylist(), marks) if len(set(marks)) == 2 else None
 

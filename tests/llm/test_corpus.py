@@ -220,7 +220,8 @@ def test_quality_and_toxicity_on_held_out_documents(spark, data_root):
 
 def test_scores_without_labels(docs, spark):
     labels = spark.createDataFrame([], "doc_id long, label int")
-    assert {round(r["score"], 6) for r in preference.score_quality(docs, labels).collect()} == {0.7}
+    scores = preference.score_quality(docs, labels).collect()
+    assert {(r["doc_id"] in (0, 1, 2), round(r["score"], 6)) for r in scores} == {(True, 0.0), (False, 0.7)}
     assert {r["score"] for r in toxicity.score_toxicity(docs, labels).collect()} == {0.0}
 
 
