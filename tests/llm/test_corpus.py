@@ -227,7 +227,7 @@ def test_scores_without_labels(docs, spark):
 
 def test_gradients_match_differences():
     rng = np.random.default_rng(1)
-    x, y = rng.normal(size=(6, 5, 2)).astype(np.float32), np.array([0, 1, 0, 1, 1, 0])
+    x, y = rng.normal(size=(6, 5, toxicity.INPUTS)).astype(np.float32), np.array([0, 1, 0, 1, 1, 0])
     net = toxicity.Network(hidden=3)
     net.values = {k: v.astype(np.float64) for k, v in net.values.items()}
     loss = lambda: -np.mean(np.log(np.where(y == 1, p := net.forward(x)[0], 1 - p)))

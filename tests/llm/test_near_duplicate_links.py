@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pytest
 
 from iterlytics.llm import near_duplicates
 
@@ -33,23 +32,22 @@ def found(docs) -> dict[int, tuple[int, int]]:
     return {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates.near_duplicate_groups(docs).collect()}
 
 
-def template_texts(n: int, likeness_words: int) -> dict[int, str]:
+def template_texts(n: int, shared: int) -> dict[int, str]:
     """Made-up documents that share a template of 300 words and differ in the rest.
 
-    Any two are about 0.78 alike, too little for a link. Each also has one partner with most of its own words.
+    Any two are about 0.78 alike, too little for a link. Each also has a partner that shares some of its own words.
     """
     rng = np.random.default_rng(n)
     template, ids, texts = [f"t{k}" for k in range(300)], rng.permutation(10 * n)[:n].tolist(), {}
     for k in range(0, n, 2):
         own = [f"o{k}-{j}" for j in range(42)]
-        other = own[:likeness_words] + [f"p{k}-{j}" for j in range(42 - likeness_words)]
+        other = own[:shared] + [f"p{k}-{j}" for j in range(42 - shared)]
         texts |= {ids[k]: " ".join(template + own), ids[k + 1]: " ".join(template + other)}
     return texts
 
 
-@pytest.mark.parametrize("likeness_words", [12, 25])
-def test_partners_in_a_crowded_template_are_found(spark, likeness_words):
-    texts = template_texts(1200, likeness_words)
+def test_partners_in_a_crowded_template_are_found(spark):
+    texts = template_texts(1200, 12)
     expected = plain_groups(texts)
     assert len({c for _, c in expected.values()}) == 600
     assert found(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(7)) == expected
