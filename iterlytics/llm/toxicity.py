@@ -178,14 +178,20 @@ def train_model(texts: list[str | None], labels: np.ndarray, folds: int = 4) ->
     """
     counts = np.zeros((INPUTS, folds, 2, SLOTS), np.int32)
     folds_of = np.random.default_rng(3).integers(0, folds, len(texts))
-    blocks = [(b, _looked_up(b), labels[b.first : b.last]) for b in word_blocks(pa.array(texts, pa.string()), FOLDED_KEYS, 1 << 17)]
-    for block, kinds, label in blocks:
+    sample = pa.array(texts, pa.string())
+
+    def blocks() -> Iterator[tuple[Block, list[tuple[np.ndarray, np.ndarray]], np.ndarray]]:
+        """One at a time and anew for each use, as what is looked up takes many times the space of the texts."""
+        for block in word_blocks(sample, FOLDED_KEYS, 1 << 17):
+            yield block, _looked_up(block), labels[block.first : block.last]
+
+    for block, kinds, label in blocks():
         for held, (slots, word) in zip(counts, kinds):
             once = np.unique(block.row[word] * SLOTS + slots)
             np.add.at(held, (folds_of[block.first + once // SLOTS], label[once // SLOTS], once % SLOTS), 1)
     totals = counts.sum(axis=1)
     xs, ys, rng, share = [], [], np.random.default_rng(2), float(np.mean(labels))
-    for block, kinds, label in blocks:
+    for block, kinds, label in blocks():
         known = []
         for held, total, (slots, word) in zip(counts, totals, kinds):
             fold = folds_of[block.first + block.row[word]]
