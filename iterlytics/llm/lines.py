@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from iterlytics.llm.storage import stored
@@ -27,7 +27,7 @@ from iterlytics.plans.storage import child_names, committed
 KEY = ["key", "check"]
 REFERENCES = "key long, check long, doc_id long"
 COUNTS = "key long, check long, n long, last long, batch int"
-FILTERS = "shard int, parts array<binary>"
+FILTERS = "shard int, parts array<binary>, shards int"
 SLOTS = 4
 
 
@@ -124,16 +124,23 @@ def _fresh(columns: list[str], name: str) -> str:
     return name
 
 
+def _shard(shards: int) -> Column:
+    return F.pmod("check", F.lit(shards)).cast("int").alias("shard")
+
+
 class LineIndex:
     """The index under `path`, for lines of at least `least_chars` in at least `least_docs` documents.
 
     Each load adds a numbered batch of three tables: references, counts (the totals of every line that
     the batch touched) and filters. The filters are written last and make the batch valid, so a load
     that broke off is simply repeated. One writer at a time.
+
+    There are at least `shards` filters. Their number doubles, and they are built anew from the counts,
+    whenever the index holds more than `shard_lines` lines for each of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, least_docs: int = 5, least_chars: int = 40, shards: int = 64):
-        self.spark, self.path, self.shards = spark, path.rstrip("/"), shards
+    def __init__(self, spark: SparkSession, path: str, least_docs: int = 5, least_chars: int = 40, shards: int = 64, shard_lines: int = 1 << 20):
+        self.spark, self.path, self.shards, self.shard_lines = spark, path.rstrip("/"), shards, shard_lines
         self.least_docs, self.least_chars = least_docs, least_chars
 
     def _batches(self) -> list[int]:
@@ -167,9 +174,16 @@ class LineIndex:
         totals = log.groupBy(*KEY).agg(F.count_if(present).alias("n"), F.max(F.when(present, F.col("doc_id"))).alias("last"))
         totals.withColumn("batch", F.lit(batch)).write.mode("overwrite").parquet(f"{self.path}/counts-{batch}")
 
+        shards = held = self._n_shards(before)
+        while self._table("counts", COUNTS, [*before, batch]).count() > shards * self.shard_lines:
+            shards *= 2
+        if shards > held:
+            before, now = [], self._counts([*before, batch])
+        else:
+            now = self._table("counts", COUNTS, [batch])
         was = self._counts(before).where(F.col("n") >= self.least_docs).select(*KEY, F.lit(True).alias("was"))
-        now = self._table("counts", COUNTS, [batch]).select(*KEY, (F.col("n") >= self.least_docs).alias("now"))
-        moved = now.join(was, KEY, "left").where(F.col("now") != F.coalesce("was", F.lit(False))).select("key", self._shard(), "now")
+        now = now.select(*KEY, (F.col("n") >= self.least_docs).alias("now"))
+        moved = now.join(was, KEY, "left").where(F.col("now") != F.coalesce("was", F.lit(False))).select("key", _shard(shards), "now")
 
         def update(key: tuple, moved: pd.DataFrame, old: pd.DataFrame) -> pd.DataFrame:
             parts = [CuckooFilter.read(x) for x in (old["parts"][0] if len(old) else [])]
@@ -181,13 +195,14 @@ class LineIndex:
                 part.delete(left[inside & (holders.sum(axis=0) == 1)])
             if len(come):
                 parts.append(CuckooFilter.of(come))
-            return pd.DataFrame({"shard": [key[0]], "parts": [[part.table.tobytes() for part in parts]]})
+            return pd.DataFrame({"shard": [key[0]], "parts": [[part.table.tobytes() for part in parts]], "shards": [shards]})
 
         grouped = moved.groupBy("shard").cogroup(self._table("filters", FILTERS, before[-1:]).groupBy("shard"))
         grouped.applyInPandas(update, FILTERS).write.mode("overwrite").parquet(f"{self.path}/filters-{batch}")
 
-    def _shard(self):
-        return F.pmod("check", F.lit(self.shards)).cast("int").alias("shard")
+    def _n_shards(self, batches: list[int]) -> int:
+        """The number of filters that the last of the batches deals lines to."""
+        return (self._table("filters", FILTERS, batches[-1:]).agg(F.max("shards")).first()[0] if batches else None) or self.shards
 
     def _counts(self, batches: list[int]) -> DataFrame:
         """key, check, n (documents holding the line) and last (the largest of them)."""
@@ -197,8 +212,11 @@ class LineIndex:
         newest = F.max_by(F.struct("n", "last"), "batch").alias("newest")
         return counts.groupBy(*KEY).agg(newest).select(*KEY, "newest.*")
 
-    def repeated(self, keys: DataFrame) -> DataFrame:
-        """Those of the distinct `keys` that repeat, with `last`: the filters choose, exact counts confirm."""
+    def repeated(self, keys: DataFrame, at_most: int) -> DataFrame:
+        """Those of the distinct `keys` that repeat, with `last`: the filters choose, exact counts confirm.
+
+        There are no more than `at_most` keys. Where that is many for each filter, several tasks share one.
+        """
 
         def screen(key: tuple, keys: pd.DataFrame, filters: pd.DataFrame) -> pd.DataFrame:
             known = np.zeros(len(keys), bool)
@@ -207,14 +225,17 @@ class LineIndex:
             return keys.loc[known, KEY]
 
         batches = self._batches()
-        filters = self._table("filters", FILTERS, batches[-1:]).groupBy("shard")
-        likely = keys.select(*KEY, self._shard()).groupBy("shard").cogroup(filters).applyInPandas(screen, "key long, check long")
+        shards = self._n_shards(batches)
+        slices = 1 + at_most // (shards * self.shard_lines)
+        filters = self._table("filters", FILTERS, batches[-1:]).withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+        sliced = keys.select(*KEY, _shard(shards), F.pmod("key", F.lit(slices)).cast("int").alias("slice"))
+        likely = sliced.groupBy("shard", "slice").cogroup(filters.groupBy("shard", "slice")).applyInPandas(screen, "key long, check long")
         return self._counts(batches).where(F.col("n") >= self.least_docs).join(likely, KEY).select(*KEY, "last")
 
     def mark(self, docs: DataFrame) -> tuple[DataFrame, str]:
         """`docs` with one more column, whose name is returned: keys of the lines to drop, null for none."""
         references = stored(line_references(docs, self.least_chars), "line-references")
-        repeated = stored(self.repeated(references.select(*KEY).distinct()), "repeated-lines")
+        repeated = stored(self.repeated(references.select(*KEY).distinct(), references.count()), "repeated-lines")
         name = _fresh(docs.columns, "dropped_lines")
         dropped = references.join(repeated, KEY).where(F.col("doc_id") < F.col("last")).groupBy("doc_id")
         dropped = stored(dropped.agg(F.collect_set("key").alias(name)), "dropped-lines")
